@@ -22,12 +22,14 @@ all edges.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railfit.functions.geometry import parse_polygon_wkt, ring_area
 from railfit.operators.joins import lookup_join
+from railfit.session import checkpoint_root
 
 # The standard international train gauges, from the smallest to the largest
 # class; the candidates for "biggest international train".
@@ -194,3 +196,36 @@ def passable(segments: DataFrame, fits: DataFrame, train: str,
     marked = lookup_join(segments.select(*coords, label_col), tracks, label_col, "left")
     return (marked.groupBy(*coords)
             .agg(F.coalesce(F.bool_or(F.col("_fits")), F.lit(False)).alias("passable")))
+
+
+@dataclass(frozen=True)
+class Catalogue:
+    """A profile catalogue and everything derived from its containment pairs."""
+
+    profiles: DataFrame
+    fits: DataFrame
+    universality: DataFrame
+    best_per_track: DataFrame
+    areas: DataFrame
+
+
+def build_catalogue(shapes: DataFrame, catalogue: str = "upper",
+                    candidates: Sequence[str] = INTERNATIONAL_GAUGES,
+                    materialize: bool = True) -> Catalogue:
+    """Validate one catalogue and derive fits, rankings and areas once.
+
+    With ``materialize`` the small derived tables are checkpointed to the
+    session's shared checkpoint folder, so the containment join runs once
+    however many queries reuse it, and size checks on them are cheap.
+    """
+    def keep(df: DataFrame) -> DataFrame:
+        return df.checkpoint(eager=True) if materialize else df
+
+    if materialize:
+        checkpoint_root(shapes.sparkSession)
+    profiles = keep(valid_profiles(shapes, catalogue))
+    fits = keep(profile_fits(profiles))
+    univ = keep(universality(fits, candidates))
+    best = keep(best_train_per_track(fits, univ))
+    areas = keep(profile_areas(profiles))
+    return Catalogue(profiles, fits, univ, best, areas)

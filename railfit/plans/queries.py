@@ -10,8 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from railfit.operators import clearance as clr
+from railfit.operators import graph as gr
+from railfit.operators import network as net
 from railfit.operators import profiles as prof
 from railfit.operators import register as reg
+from railfit.operators import trails as trl
 from railfit.sources.tables import read_table
 
 # Profile the passability queries ask about unless told otherwise.
@@ -29,6 +33,10 @@ def _profiles(spark: SparkSession, tables_dir: str, catalogue: str = "upper") ->
     return prof.valid_profiles(read_table(spark, tables_dir, "gauge_shapes"), catalogue)
 
 
+def _catalogue(spark: SparkSession, tables_dir: str) -> prof.Catalogue:
+    return prof.build_catalogue(read_table(spark, tables_dir, "gauge_shapes"))
+
+
 def profile_fits(spark: SparkSession, tables_dir: str, catalogue: str = "upper") -> DataFrame:
     """Ordered (train, track) profile pairs where the train fits the track."""
     return prof.profile_fits(_profiles(spark, tables_dir, catalogue))
@@ -51,16 +59,12 @@ def trains_for_track(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def universality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many catalogue profiles each international candidate fits."""
-    return prof.universality(profile_fits(spark, tables_dir))
-
-
-def _best_per_track(fits: DataFrame) -> DataFrame:
-    return prof.best_train_per_track(fits, prof.universality(fits))
+    return _catalogue(spark, tables_dir).universality
 
 
 def best_train_per_track(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per track profile, the biggest international train that fits it."""
-    return _best_per_track(profile_fits(spark, tables_dir))
+    return _catalogue(spark, tables_dir).best_per_track
 
 
 # ---------------------------------------------------------------- register
@@ -86,15 +90,14 @@ def section_gauges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reg.section_gauges(locate_sections(spark, tables_dir))
 
 
-def _label_segments(spark: SparkSession, tables_dir: str, profiles: DataFrame) -> DataFrame:
+def _label_segments(spark: SparkSession, tables_dir: str, cat: prof.Catalogue) -> DataFrame:
     return reg.label_segments(section_gauges(spark, tables_dir),
-                              read_table(spark, tables_dir, "gauge_codes"),
-                              prof.profile_areas(profiles))
+                              read_table(spark, tables_dir, "gauge_codes"), cat.areas)
 
 
 def label_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Complete located register segments with gauge label and profile area."""
-    return _label_segments(spark, tables_dir, _profiles(spark, tables_dir))
+    return _label_segments(spark, tables_dir, _catalogue(spark, tables_dir))
 
 
 def segments_with_labels(spark: SparkSession, tables_dir: str,
@@ -105,23 +108,21 @@ def segments_with_labels(spark: SparkSession, tables_dir: str,
 
 def best_train_per_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per located register segment, the biggest international train allowed."""
-    profiles = _profiles(spark, tables_dir)
-    best = _best_per_track(prof.profile_fits(profiles))
-    return reg.best_train_per_segment(_label_segments(spark, tables_dir, profiles), best)
+    cat = _catalogue(spark, tables_dir)
+    return reg.best_train_per_segment(_label_segments(spark, tables_dir, cat), cat.best_per_track)
 
 
 def labels_without_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Register gauge labels that have no valid profile shape, with counts."""
-    profiles = _profiles(spark, tables_dir)
-    return reg.labels_without_shape(_label_segments(spark, tables_dir, profiles), profiles)
+    cat = _catalogue(spark, tables_dir)
+    return reg.labels_without_shape(_label_segments(spark, tables_dir, cat), cat.profiles)
 
 
 def passable_segments(spark: SparkSession, tables_dir: str,
                       train: str = DEFAULT_TRAIN) -> DataFrame:
     """Register segments marked passable or not for one train profile."""
-    profiles = _profiles(spark, tables_dir)
-    return prof.passable(_label_segments(spark, tables_dir, profiles),
-                         prof.profile_fits(profiles), train)
+    cat = _catalogue(spark, tables_dir)
+    return prof.passable(_label_segments(spark, tables_dir, cat), cat.fits, train)
 
 
 def register_latest_points(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -129,6 +130,182 @@ def register_latest_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reg.latest_points(parse_op_points(spark, tables_dir))
 
 
+
+# ------------------------------------------------------------------- graph
+
+def _triples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "kg_triples")
+
+
+def extract_gauges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Section, endpoint geometries, track, gauging profile and English label."""
+    return gr.extract_gauges(_triples(spark, tables_dir))
+
+
+def extract_speeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Endpoint geometries and permitted speed of every section track."""
+    return gr.extract_speeds(_triples(spark, tables_dir))
+
+
+def extract_platforms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Length, height text and location of every platform edge."""
+    return gr.extract_platforms(_triples(spark, tables_dir))
+
+
+def decode_graph_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gauge extract with numeric coordinates and integer codes."""
+    return gr.decode_segments(extract_gauges(spark, tables_dir))
+
+
+def label_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct gauge code and English label pairs of the graph."""
+    return gr.label_dictionary(decode_graph_segments(spark, tables_dir))
+
+
+def segment_lowest_code(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lowest gauge code and label per section and coordinate quadruple."""
+    return gr.lowest_code(decode_graph_segments(spark, tables_dir))
+
+
+def gauge_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reduced graph segments per lowest gauge code."""
+    return gr.gauge_frequency(segment_lowest_code(spark, tables_dir))
+
+
+def _classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return gr.class_table(_catalogue(spark, tables_dir).best_per_track)
+
+
+def best_class(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Highest international class per coordinate quadruple of the graph."""
+    return gr.best_class(segment_lowest_code(spark, tables_dir), _classes(spark, tables_dir))
+
+
+def max_speed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Highest permitted speed per coordinate quadruple of the graph."""
+    return gr.max_speed(extract_speeds(spark, tables_dir))
+
+
+def lowest_code_by_latitude(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lowest gauge code per section and latitude pair (longitudes merged)."""
+    return gr.lowest_code_by_latitude(decode_graph_segments(spark, tables_dir))
+
+
+def class_by_latitude(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Highest international class per latitude pair."""
+    return gr.best_class(lowest_code_by_latitude(spark, tables_dir), _classes(spark, tables_dir),
+                         keys=("latitude_start", "latitude_end"))
+
+
+def segment_speed_and_class(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Highest speed next to the highest international class per quadruple."""
+    return gr.speed_and_class(max_speed(spark, tables_dir), best_class(spark, tables_dir))
+
+
+def platform_heights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per platform height value with the platform's location and length."""
+    return gr.platform_heights(extract_platforms(spark, tables_dir))
+
+
+def platform_hex_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tallest and longest platform per hex cell, five layers."""
+    return net.platform_hex_layers(platform_heights(spark, tables_dir))
+
+
+# --------------------------------------------------------------- clearance
+
+def clearance_page_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Body rows of every kept OCR page, padded to the region's widest row."""
+    return clr.page_lines(read_table(spark, tables_dir, "clearance_pages"))
+
+
+def clearance_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All regions' clearance rows with columns aligned by header name."""
+    return clr.clearance_table(clearance_page_lines(spark, tables_dir))
+
+
+def build_crosswalk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct line-of-route to ELR pairs."""
+    return clr.build_crosswalk(read_table(spark, tables_dir, "route_crosswalk"))
+
+
+def clearance_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ELR, whether each clearance class is cleared on any of its routes."""
+    return clr.clearance_rollup(clearance_table(spark, tables_dir),
+                                build_crosswalk(spark, tables_dir))
+
+
+def flags_to_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ELR, the names of the cleared classes."""
+    return clr.flags_to_labels(clearance_rollup(spark, tables_dir))
+
+
+def identify_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Centre lines with geometry numbered within their ELR."""
+    return clr.identify_links(read_table(spark, tables_dir, "track_links"))
+
+
+def reproject_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Centre-line vertices in WGS84 degrees."""
+    return clr.reproject_links(identify_links(spark, tables_dir))
+
+
+def attach_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Centre lines with their ELR's clearance flags."""
+    return clr.attach_links(reproject_links(spark, tables_dir), clearance_rollup(spark, tables_dir))
+
+
+def links_to_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flagged centre lines cut into labelled vertex pairs."""
+    return clr.links_to_segments(attach_links(spark, tables_dir))
+
+
+# ----------------------------------------------------------------- network
+
+def union_networks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Register and clearance segments in one labelled table."""
+    return _union(spark, tables_dir, _catalogue(spark, tables_dir))
+
+
+def _union(spark: SparkSession, tables_dir: str, cat: prof.Catalogue) -> DataFrame:
+    return net.union_networks(_label_segments(spark, tables_dir, cat),
+                              links_to_segments(spark, tables_dir), cat.areas)
+
+
+def largest_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Largest allowed profile per segment of the whole network."""
+    return net.largest_profile(union_networks(spark, tables_dir))
+
+
+def passable_map(spark: SparkSession, tables_dir: str, train: str = DEFAULT_TRAIN) -> DataFrame:
+    """Whole-network segments marked passable or not for one train profile."""
+    cat = _catalogue(spark, tables_dir)
+    return prof.passable(_union(spark, tables_dir, cat), cat.fits, train)
+
+
+def hex_gauge_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hex cell: labels present and largest area relative to GC."""
+    cat = _catalogue(spark, tables_dir)
+    return net.hex_gauge_summary(_union(spark, tables_dir, cat), cat.areas)
+
+
+# ------------------------------------------------------------------ trails
+
+def stitch_trails(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per label, the map segments chained into trails using every edge once."""
+    return trl.stitch_trails(largest_profile(spark, tables_dir))
+
+
+def trail_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sum of squared step lengths of every unsimplified trail."""
+    return trl.trail_weights(stitch_trails(spark, tables_dir))
+
+
+def simplify_trails(spark: SparkSession, tables_dir: str, tolerance: float = 0.001,
+                    radial: bool = True) -> DataFrame:
+    """Trails thinned by a radial pass and Douglas-Peucker."""
+    return trl.simplify_trails(stitch_trails(spark, tables_dir), tolerance, radial)
+
 __all__ = [name for name, value in list(globals().items())
            if callable(value) and not name.startswith("_")
            and getattr(value, "__module__", None) == __name__]

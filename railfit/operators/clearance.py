@@ -157,3 +157,21 @@ def links_to_segments(attached: DataFrame) -> DataFrame:
         F.explode("_labels").alias("gauge_label"),
         F.col("_p.a.y").alias("latitude_start"), F.col("_p.a.x").alias("longitude_start"),
         F.col("_p.b.y").alias("latitude_end"), F.col("_p.b.x").alias("longitude_end"))
+
+
+# Reference SQL (DuckDB) for ``build_crosswalk``.
+CROSSWALK_PAIRS_SQL = """
+SELECT DISTINCT line_of_route, elr FROM (
+    SELECT line_of_route, elr FROM route_crosswalk WHERE elr IS NOT NULL
+    UNION ALL
+    SELECT line_of_route, unnest(string_split(elr_list, ', ')) AS elr
+    FROM route_crosswalk WHERE elr_list IS NOT NULL)
+"""
+
+# Reference SQL (DuckDB) for ``identify_links``.
+NUMBERED_LINKS_SQL = """
+SELECT elr,
+       CAST(row_number() OVER (PARTITION BY elr ORDER BY link_wkt) AS INTEGER) AS link_no,
+       link_wkt
+FROM track_links WHERE link_wkt IS NOT NULL
+"""

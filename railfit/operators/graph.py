@@ -260,3 +260,58 @@ def platform_rejects(platforms: DataFrame) -> DataFrame:
     ok = loc.isNotNull() & F.forall(F.coalesce(tokens, F.array(F.lit(None).cast("string"))),
                                     lambda t: parse_u16(t).isNotNull())
     return platforms.filter(~ok).withColumn("reason", F.lit("undecodable"))
+
+
+# Reference SQL (DuckDB) for the graph extracts, over the de-duplicated graph.
+_GRAPH_CTES = r"""
+WITH t AS (SELECT DISTINCT s, p, o, lang FROM kg_triples),
+sol AS (SELECT DISTINCT s AS sol FROM t
+        WHERE p = 'http://www.w3.org/1999/02/22-rdf-syntax-ns#type'
+          AND o = 'http://rail.example/def/SectionOfLine'),
+ep AS (SELECT c.o AS canon, w.o AS wkt
+       FROM t c
+       JOIN t g ON g.s = c.s AND g.p = 'http://www.opengis.net/ont/geosparql#hasGeometry'
+       JOIN t w ON w.s = g.o AND w.p = 'http://www.opengis.net/ont/geosparql#asWKT'
+       WHERE c.p = 'http://rail.example/def/canonicalURI'),
+st AS (SELECT x.s AS sol, ep.wkt AS startWKT FROM t x JOIN ep ON ep.canon = x.o
+       WHERE x.p = 'http://rail.example/def/opStart'),
+en AS (SELECT x.s AS sol, ep.wkt AS endWKT FROM t x JOIN ep ON ep.canon = x.o
+       WHERE x.p = 'http://rail.example/def/opEnd'),
+tr AS (SELECT s AS sol, o AS track FROM t WHERE p = 'http://rail.example/def/track')
+"""
+
+TRACK_SPEEDS_SQL = _GRAPH_CTES + r"""
+SELECT st.startWKT, en.endWKT, TRY_CAST(sp.o AS INTEGER) AS speed
+FROM sol JOIN st USING (sol) JOIN en USING (sol) JOIN tr USING (sol)
+JOIN t sp ON sp.s = tr.track AND sp.p = 'http://rail.example/def/maximumPermittedSpeed'
+"""
+
+MAX_SPEED_SQL = r"""
+WITH speeds AS (""" + TRACK_SPEEDS_SQL + r"""),
+dec AS (
+  SELECT CAST(regexp_extract(startWKT, '^\s*POINT\s*\(\s*(\S+)\s+(\S+)\s*\)\s*$', 2) AS DOUBLE) AS latitude_start,
+         CAST(regexp_extract(startWKT, '^\s*POINT\s*\(\s*(\S+)\s+(\S+)\s*\)\s*$', 1) AS DOUBLE) AS longitude_start,
+         CAST(regexp_extract(endWKT, '^\s*POINT\s*\(\s*(\S+)\s+(\S+)\s*\)\s*$', 2) AS DOUBLE) AS latitude_end,
+         CAST(regexp_extract(endWKT, '^\s*POINT\s*\(\s*(\S+)\s+(\S+)\s*\)\s*$', 1) AS DOUBLE) AS longitude_end,
+         speed
+  FROM speeds
+  WHERE regexp_full_match(startWKT, '\s*POINT\s*\(\s*\S+\s+\S+\s*\)\s*')
+    AND regexp_full_match(endWKT, '\s*POINT\s*\(\s*\S+\s+\S+\s*\)\s*'))
+SELECT latitude_start, longitude_start, latitude_end, longitude_end, max(speed) AS speed
+FROM dec GROUP BY ALL
+"""
+
+PLATFORMS_SQL = r"""
+WITH t AS (SELECT DISTINCT s, p, o, lang FROM kg_triples)
+SELECT TRY_CAST(ln.o AS DOUBLE) AS length, h.o AS height, w.o AS WKT
+FROM t op
+JOIN t tr ON tr.s = op.s AND tr.p = 'http://rail.example/def/track'
+JOIN t pe ON pe.s = tr.o AND pe.p = 'http://rail.example/def/platformEdge'
+JOIN t ln ON ln.s = pe.o AND ln.p = 'http://rail.example/def/lengthOfPlatform'
+JOIN t hn ON hn.s = pe.o AND hn.p = 'http://rail.example/def/platformHeight'
+JOIN t h ON h.s = hn.o AND h.p = 'http://www.w3.org/2004/02/skos/core#notation'
+JOIN t g ON g.s = op.s AND g.p = 'http://www.opengis.net/ont/geosparql#hasGeometry'
+JOIN t w ON w.s = g.o AND w.p = 'http://www.opengis.net/ont/geosparql#asWKT'
+WHERE op.p = 'http://www.w3.org/1999/02/22-rdf-syntax-ns#type'
+  AND op.o = 'http://rail.example/def/OperationalPoint'
+"""

@@ -162,3 +162,15 @@ def latest_points(points: DataFrame) -> DataFrame:
     return current.select("source_file", "op_id", "latitude", "longitude",
                           "published_at").distinct()
 
+
+
+# Reference SQL (DuckDB) for ``parse_points``: the same rows from the raw table.
+PARSED_POINTS_SQL = r"""
+SELECT source_file, op_id,
+       CASE WHEN regexp_full_match(latitude, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+            THEN CAST(latitude AS DOUBLE) END AS latitude,
+       CASE WHEN regexp_full_match(longitude, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+            THEN CAST(longitude AS DOUBLE) END AS longitude,
+       published_at
+FROM op_points
+"""

@@ -18,14 +18,16 @@ walking one label's network in one process:
 4. Pointer doubling again ranks every element by its distance to the end of
    its chain; the points are then collected in order per chain.
 
-Each round is a self-join of the element table, checkpointed to the shared
-checkpoint folder to cut lineage. ``max_edges`` splits very long trails into
+Each round is a self-join of the element table, written to the shared
+checkpoint folder and read back to cut lineage. ``max_edges`` splits very long trails into
 consecutive pieces, so no output row grows without bound; pieces still use
 every edge exactly once.
 """
 
 from __future__ import annotations
 
+import uuid
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -41,8 +43,32 @@ COORDS = ["latitude_start", "longitude_start", "latitude_end", "longitude_end"]
 DEFAULT_MAX_EDGES = 100_000
 
 
-def _materialize(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
+class _Scratch:
+    """Numbered Parquet stages of one stitching run, under the checkpoint folder.
+
+    Every pointer-doubling round is written and read back: that cuts the
+    lineage and gives the planner real sizes (a checkpointed frame keeps the
+    size estimate of the plan it replaced, which would square every round).
+    A round's folder is removed once the next round is written; the run made
+    it and nothing reads it any more.
+    """
+
+    def __init__(self, spark):
+        self.spark = spark
+        root = checkpoint_root(spark).rstrip("/")
+        self.root = f"{root}/railfit-trails-{uuid.uuid4().hex[:12]}"
+        self.n = 0
+
+    def put(self, df: DataFrame) -> tuple[DataFrame, str]:
+        self.n += 1
+        path = f"{self.root}/{self.n}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path), path
+
+    def remove(self, path: str) -> None:
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
 def _directed_elements(edges: DataFrame) -> DataFrame:
@@ -71,11 +97,12 @@ def _directed_elements(edges: DataFrame) -> DataFrame:
         F.when(F.col("peid").isNotNull(), F.col("peid") * 2 + F.col("pside")).alias("succ"))
 
 
-def _chain_keys(elements: DataFrame) -> DataFrame:
+def _chain_keys(elements: DataFrame, scratch: _Scratch) -> DataFrame:
     """Add ``key``: code of the smallest-edge element of each element's chain."""
-    state = _materialize(elements.select(
+    state, path = scratch.put(elements.select(
         "code", "succ", F.col("succ").alias("nxt"),
         F.struct((F.col("code") / 2).cast("long").alias("eid"), F.col("code")).alias("m")))
+    first = path
     while True:
         moving = state.filter(F.col("nxt").isNotNull())
         still = state.filter(F.col("nxt").isNull())
@@ -84,7 +111,11 @@ def _chain_keys(elements: DataFrame) -> DataFrame:
         stepped = moving.join(other, moving["nxt"] == other["_oc"], "inner").select(
             "code", "succ", F.col("_on").alias("nxt"), F.least("m", "_om").alias("m"),
             (F.col("_om") < F.col("m")).alias("_changed"))
-        nxt_state = _materialize(stepped.unionByName(still.withColumn("_changed", F.lit(False))))
+        nxt_state, nxt_path = scratch.put(
+            stepped.unionByName(still.withColumn("_changed", F.lit(False))))
+        if path != first:
+            scratch.remove(path)
+        path = nxt_path
         changed = nxt_state.filter("_changed").limit(1).count()
         state = nxt_state.drop("_changed")
         if changed == 0:
@@ -97,9 +128,9 @@ def _chain_keys(elements: DataFrame) -> DataFrame:
     return both.select("code", "succ", key.alias("key"))
 
 
-def _rank_to_tail(elements: DataFrame) -> DataFrame:
+def _rank_to_tail(elements: DataFrame, scratch: _Scratch) -> DataFrame:
     """Add ``tail`` (last element of the chain) and ``dist`` (steps to it)."""
-    state = _materialize(elements.select(
+    state, path = scratch.put(elements.select(
         "code", F.coalesce("succ", "code").alias("to"),
         F.when(F.col("succ").isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("long").alias("dist"),
         F.col("succ").isNull().alias("fin")))
@@ -113,7 +144,9 @@ def _rank_to_tail(elements: DataFrame) -> DataFrame:
         stepped = moving.join(other, moving["to"] == other["_oc"], "inner").select(
             "code", F.col("_ot").alias("to"), (F.col("dist") + F.col("_od")).alias("dist"),
             F.col("_of").alias("fin"))
-        state = _materialize(stepped.unionByName(done))
+        state, nxt_path = scratch.put(stepped.unionByName(done))
+        scratch.remove(path)
+        path = nxt_path
     return state.select("code", F.col("to").alias("tail"), "dist")
 
 
@@ -124,19 +157,19 @@ def stitch_trails(segments: DataFrame, max_edges: int = DEFAULT_MAX_EDGES) -> Da
     row per edge). Output: gauge_label, trail_id, line (points x = lon,
     y = lat), value (the label's area_m2), weight (sum of squared steps).
     """
-    checkpoint_root(segments.sparkSession)
-    edges = _materialize(segments.select(
+    scratch = _Scratch(segments.sparkSession)
+    edges, _ = scratch.put(segments.select(
         "gauge_label",
         F.struct(F.col("longitude_start").alias("x"), F.col("latitude_start").alias("y")).alias("a"),
         F.struct(F.col("longitude_end").alias("x"), F.col("latitude_end").alias("y")).alias("b"),
         F.col("area_m2").alias("value"))
         .withColumn("eid", F.monotonically_increasing_id()))
-    elements = _materialize(_directed_elements(edges))
-    keyed = _materialize(_chain_keys(elements))
+    elements, _ = scratch.put(_directed_elements(edges))
+    keyed, _ = scratch.put(_chain_keys(elements, scratch))
     kept = keyed.filter(F.col("key") % 2 == 0).select(
         "code", F.when(F.col("succ") == F.col("key"), F.lit(None).cast("long"))
         .otherwise(F.col("succ")).alias("succ"))
-    ranked = _rank_to_tail(kept)
+    ranked = _rank_to_tail(kept, scratch)
     steps = (ranked.join(elements.select("code", "gauge_label"), "code")
              .withColumn("eid", (F.col("code") / 2).cast("long"))
              .join(edges.select("eid", "a", "b", "value"), "eid")

@@ -18,7 +18,8 @@ OUTPUT_DIR_CONF = "spark.railfit.outputDir"
 
 
 def build_session(app_name: str = "railfit", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  driver_memory: str | None = None) -> SparkSession:
     """A session with the settings the jobs are tuned for.
 
     AQE re-plans joins and coalesces small shuffle partitions at run time and
@@ -38,6 +39,8 @@ def build_session(app_name: str = "railfit", master: str | None = None,
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if driver_memory:
+        conf["spark.driver.memory"] = driver_memory
     for key, value in conf.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()

@@ -262,6 +262,99 @@ def platform_rejects(platforms: DataFrame) -> DataFrame:
     return platforms.filter(~ok).withColumn("reason", F.lit("undecodable"))
 
 
+
+# ------------------------------------------------------------------
+# Reductions that aggregate per section before the endpoint joins.
+#
+# Shared canonical IRIs multiply every section row by (start bindings x end
+# bindings), and that product grows faster than the graph. The per-segment
+# answers do not depend on which binding a row came from, so each section's
+# tracks are reduced first and only then crossed with the section's distinct
+# decoded endpoints. The results equal grouping the full extract.
+
+def endpoint_bindings(triples: DataFrame, v: Vocabulary = VOCAB) -> DataFrame:
+    """sol, role ('start' or 'end'), wkt for every endpoint binding of a section."""
+    sols = _instances(triples, v.section_class, "sol", v)
+    ends = _endpoint_geometry(triples, v)
+    start = (_slice(triples, v.op_start, "sol", "_canon").join(ends, "_canon")
+             .select("sol", F.lit("start").alias("role"), F.col("_wkt").alias("wkt")))
+    end = (_slice(triples, v.op_end, "sol", "_canon").join(ends, "_canon")
+           .select("sol", F.lit("end").alias("role"), F.col("_wkt").alias("wkt")))
+    return start.unionByName(end).join(sols, "sol", "left_semi")
+
+
+def endpoint_rejects(triples: DataFrame, v: Vocabulary = VOCAB) -> DataFrame:
+    """Endpoint bindings whose WKT is not a two-number point."""
+    return (endpoint_bindings(triples, v).filter(parse_point_wkt(F.col("wkt")).isNull())
+            .withColumn("reason", F.lit("undecodable point")))
+
+
+def section_endpoints(triples: DataFrame, v: Vocabulary = VOCAB) -> DataFrame:
+    """sol and the four coordinates: every distinct decoded start x end pair."""
+    pts = (endpoint_bindings(triples, v)
+           .select("sol", "role", parse_point_wkt(F.col("wkt")).alias("p"))
+           .filter(F.col("p").isNotNull()).distinct())
+    starts = pts.filter(F.col("role") == "start").select(
+        "sol", F.col("p.y").alias("latitude_start"), F.col("p.x").alias("longitude_start"))
+    ends = pts.filter(F.col("role") == "end").select(
+        "sol", F.col("p.y").alias("latitude_end"), F.col("p.x").alias("longitude_end"))
+    return starts.join(ends, "sol")
+
+
+def section_codes(triples: DataFrame, lang: str = "en", v: Vocabulary = VOCAB) -> DataFrame:
+    """sol, gp_code, gpLabel for every track gauging of a section (valid codes)."""
+    sols = _instances(triples, v.section_class, "sol", v)
+    tracks = _slice(triples, v.track, "sol", "track")
+    gp = _slice(triples, v.gauging, "track", "gp")
+    labels = _slice(triples, v.pref_label, "gp", "gpLabel", lang=lang)
+    rows = lookup_join(sols.join(tracks, "sol").join(gp, "track"), labels, "gp", "left")
+    return (rows.select("sol", _gp_code(F.col("gp")).alias("gp_code"), "gpLabel")
+            .filter(F.col("gp_code").isNotNull()))
+
+
+def code_rejects(triples: DataFrame, v: Vocabulary = VOCAB) -> DataFrame:
+    """Track gaugings whose profile IRI does not end in a code in 0..65535."""
+    sols = _instances(triples, v.section_class, "sol", v)
+    rows = sols.join(_slice(triples, v.track, "sol", "track"), "sol") \
+        .join(_slice(triples, v.gauging, "track", "gp"), "track")
+    return rows.filter(_gp_code(F.col("gp")).isNull()).withColumn("reason", F.lit("bad code"))
+
+
+def segment_lowest_code(triples: DataFrame, v: Vocabulary = VOCAB) -> DataFrame:
+    """Per section and coordinate quadruple: lowest gauge code and its label.
+
+    Equals ``lowest_code(decode_segments(extract_gauges(triples)))``.
+    """
+    per_section = (section_codes(triples, v=v).groupBy("sol")
+                   .agg(_lowest_code().alias("m")))
+    return (per_section.join(section_endpoints(triples, v), "sol")
+            .select("sol", *COORDS, F.col("m.gp_code").alias("gp"), F.col("m.gpLabel").alias("gpLabel")))
+
+
+def graph_label_dictionary(triples: DataFrame, v: Vocabulary = VOCAB) -> DataFrame:
+    """Distinct code and English label pairs of sections with decodable endpoints.
+
+    Equals ``label_dictionary(decode_segments(extract_gauges(triples)))``.
+    """
+    located = section_endpoints(triples, v).select("sol")
+    codes = section_codes(triples, v=v).join(located, "sol", "left_semi")
+    return label_dictionary(codes)
+
+
+def graph_max_speed(triples: DataFrame, v: Vocabulary = VOCAB) -> DataFrame:
+    """Greatest permitted speed per coordinate quadruple.
+
+    Equals ``max_speed(extract_speeds(triples))``: each section's tracks are
+    reduced to one maximum before crossing with its endpoints.
+    """
+    sols = _instances(triples, v.section_class, "sol", v)
+    speeds = (sols.join(_slice(triples, v.track, "sol", "track"), "sol")
+              .join(_slice(triples, v.speed, "track", "_speed"), "track")
+              .groupBy("sol").agg(F.max(parse_int(F.col("_speed"))).alias("speed")))
+    return (speeds.join(section_endpoints(triples, v), "sol")
+            .groupBy(*COORDS).agg(F.max("speed").alias("speed")))
+
+
 # Reference SQL (DuckDB) for the graph extracts, over the de-duplicated graph.
 _GRAPH_CTES = r"""
 WITH t AS (SELECT DISTINCT s, p, o, lang FROM kg_triples),

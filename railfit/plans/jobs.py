@@ -143,11 +143,11 @@ def graph_gauge_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """Graph to reduced segment gauges, label dictionary and class table."""
     folder = _folder(spark, "graph_gauges", out_dir)
     triples = read_table(spark, tables_dir, "kg_triples")
-    extract = out.materialize(gr.extract_gauges(triples), f"{folder}/extract")
-    gr.segment_rejects(extract).write.mode("overwrite").parquet(f"{folder}/quarantine")
-    decoded = gr.decode_segments(extract)
-    lowest = out.materialize(gr.lowest_code(decoded), f"{folder}/segment_lowest_code")
-    out.write_csv(gr.label_dictionary(decoded), f"{folder}/gauge_labels", single_file=True)
+    gr.endpoint_rejects(triples).write.mode("overwrite").parquet(f"{folder}/quarantine/endpoints")
+    gr.code_rejects(triples).write.mode("overwrite").parquet(f"{folder}/quarantine/codes")
+    lowest = out.materialize(gr.segment_lowest_code(triples).drop("sol"),
+                             f"{folder}/segment_lowest_code")
+    out.write_csv(gr.graph_label_dictionary(triples), f"{folder}/gauge_labels", single_file=True)
     cat = prof.build_catalogue(read_table(spark, tables_dir, "gauge_shapes"))
     gr.best_class(lowest, gr.class_table(cat.best_per_track)) \
         .write.mode("overwrite").parquet(f"{folder}/best_class")
@@ -157,10 +157,9 @@ def graph_gauge_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
 def graph_speed_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Graph to the highest permitted speed per segment."""
     folder = _folder(spark, "graph_speeds", out_dir)
-    speeds = out.materialize(gr.extract_speeds(read_table(spark, tables_dir, "kg_triples")),
-                             f"{folder}/extract")
-    gr.speed_rejects(speeds).write.mode("overwrite").parquet(f"{folder}/quarantine")
-    return out.materialize(gr.max_speed(speeds), f"{folder}/speeds")
+    triples = read_table(spark, tables_dir, "kg_triples")
+    gr.endpoint_rejects(triples).write.mode("overwrite").parquet(f"{folder}/quarantine/endpoints")
+    return out.materialize(gr.graph_max_speed(triples), f"{folder}/speeds")
 
 
 def platform_layers_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,

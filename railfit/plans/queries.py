@@ -159,12 +159,16 @@ def decode_graph_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def label_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct gauge code and English label pairs of the graph."""
-    return gr.label_dictionary(decode_graph_segments(spark, tables_dir))
+    return gr.graph_label_dictionary(_triples(spark, tables_dir))
+
+
+def _lowest_with_section(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return gr.segment_lowest_code(_triples(spark, tables_dir))
 
 
 def segment_lowest_code(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lowest gauge code and label per section and coordinate quadruple."""
-    return gr.lowest_code(decode_graph_segments(spark, tables_dir))
+    return _lowest_with_section(spark, tables_dir).drop("sol")
 
 
 def gauge_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -183,12 +187,13 @@ def best_class(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def max_speed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Highest permitted speed per coordinate quadruple of the graph."""
-    return gr.max_speed(extract_speeds(spark, tables_dir))
+    return gr.graph_max_speed(_triples(spark, tables_dir))
 
 
 def lowest_code_by_latitude(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lowest gauge code per section and latitude pair (longitudes merged)."""
-    return gr.lowest_code_by_latitude(decode_graph_segments(spark, tables_dir))
+    lowest = _lowest_with_section(spark, tables_dir).withColumnRenamed("gp", "gp_code")
+    return gr.lowest_code_by_latitude(lowest)
 
 
 def class_by_latitude(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -341,18 +341,107 @@ def graph_label_dictionary(triples: DataFrame, v: Vocabulary = VOCAB) -> DataFra
     return label_dictionary(codes)
 
 
+# ------------------------------------------------------------------
+# Reductions that merge sections per pair of endpoint stations.
+#
+# A per-coordinate answer that is a maximum over sections (highest speed,
+# highest class) does not depend on which section a row came from. Many
+# sections share a start and end station (canonical IRI), and a busy station
+# has hundreds of located points, so crossing each section with its endpoint
+# points repeats the same (points x points) block once per section. Merging
+# sections per (start station, end station) first crosses each block once:
+# at the test scale 0.1 that is 190 thousand rows instead of 98 million.
+
+def section_station_pairs(triples: DataFrame, v: Vocabulary = VOCAB) -> DataFrame:
+    """sol, _cs, _ce: every (start, end) canonical IRI pair of a section."""
+    sols = _instances(triples, v.section_class, "sol", v)
+    start = _slice(triples, v.op_start, "sol", "_cs")
+    end = _slice(triples, v.op_end, "sol", "_ce")
+    return start.join(end, "sol").join(sols, "sol", "left_semi")
+
+
+def station_points(triples: DataFrame, v: Vocabulary = VOCAB) -> DataFrame:
+    """_canon, latitude, longitude: distinct decodable points of each station."""
+    p = parse_point_wkt(F.col("_wkt"))
+    return (_endpoint_geometry(triples, v).select("_canon", p.alias("p"))
+            .filter(F.col("p").isNotNull())
+            .select("_canon", F.col("p.y").alias("latitude"), F.col("p.x").alias("longitude"))
+            .distinct())
+
+
+def spread_max(per_section: DataFrame, value: str, triples: DataFrame,
+               v: Vocabulary = VOCAB) -> DataFrame:
+    """Greatest per-section ``value`` on every coordinate quadruple.
+
+    ``per_section`` holds one ``value`` per ``sol``; a section spans every
+    (start point, end point) pair of its stations. Sections are merged per
+    station pair (a partial aggregation, so a busy pair is not one task's
+    work), then each pair is crossed with its stations' points once.
+    """
+    pairs = (per_section.join(section_station_pairs(triples, v), "sol")
+             .groupBy("_cs", "_ce").agg(F.max(value).alias(value)))
+    pts = station_points(triples, v)
+    start = pts.select(F.col("_canon").alias("_cs"), F.col("latitude").alias("latitude_start"),
+                       F.col("longitude").alias("longitude_start"))
+    end = pts.select(F.col("_canon").alias("_ce"), F.col("latitude").alias("latitude_end"),
+                     F.col("longitude").alias("longitude_end"))
+    return (pairs.join(start, "_cs").join(end, "_ce")
+            .groupBy(*COORDS).agg(F.max(value).alias(value)))
+
+
 def graph_max_speed(triples: DataFrame, v: Vocabulary = VOCAB) -> DataFrame:
     """Greatest permitted speed per coordinate quadruple.
 
     Equals ``max_speed(extract_speeds(triples))``: each section's tracks are
-    reduced to one maximum before crossing with its endpoints.
+    reduced to one maximum, then spread over its endpoint pairs.
     """
     sols = _instances(triples, v.section_class, "sol", v)
     speeds = (sols.join(_slice(triples, v.track, "sol", "track"), "sol")
               .join(_slice(triples, v.speed, "track", "_speed"), "track")
               .groupBy("sol").agg(F.max(parse_int(F.col("_speed"))).alias("speed")))
-    return (speeds.join(section_endpoints(triples, v), "sol")
-            .groupBy(*COORDS).agg(F.max("speed").alias("speed")))
+    return spread_max(speeds, "speed", triples, v)
+
+
+def _section_lowest(triples: DataFrame, v: Vocabulary) -> DataFrame:
+    """sol, m: the lowest code of each section's tracks and that code's label."""
+    return section_codes(triples, v=v).groupBy("sol").agg(_lowest_code().alias("m"))
+
+
+def graph_best_class(triples: DataFrame, classes: DataFrame,
+                     v: Vocabulary = VOCAB) -> DataFrame:
+    """Per coordinate quadruple, the highest-ranked class of its sections' lowest labels.
+
+    Equals ``best_class(segment_lowest_code(triples), classes)``: a section's
+    class is fixed by its lowest label, so it is looked up once per section
+    and then spread over the section's endpoint pairs.
+    """
+    per_section = lookup_join(
+        _section_lowest(triples, v).select("sol", F.col("m.gpLabel").alias("gpLabel")),
+        classes, "gpLabel", "inner").select("sol", F.struct("_rank", "_class").alias("b"))
+    return spread_max(per_section, "b", triples, v).select(
+        *COORDS, F.col("b._rank").alias("val"), F.col("b._class").alias("gpLabel"))
+
+
+def graph_gauge_frequency(triples: DataFrame, v: Vocabulary = VOCAB) -> DataFrame:
+    """Rows of ``segment_lowest_code`` per lowest code, counted without building them.
+
+    A section gives one row per (distinct start point, distinct end point)
+    pair, so it adds (start points x end points) to its lowest code's count.
+    Equals ``gauge_frequency(segment_lowest_code(triples))``.
+    """
+    pts = (endpoint_bindings(triples, v)
+           .select("sol", "role", parse_point_wkt(F.col("wkt")).alias("p"))
+           .filter(F.col("p").isNotNull()).distinct()
+           .groupBy("sol").agg(
+               F.count_if(F.col("role") == "start").alias("_ns"),
+               F.count_if(F.col("role") == "end").alias("_ne")))
+    rows = (_section_lowest(triples, v).join(pts, "sol")
+            .select(F.col("m.gp_code").alias("gp"), F.col("m.gpLabel").alias("gpLabel"),
+                    (F.col("_ns") * F.col("_ne")).alias("_n"))
+            .filter(F.col("_n") > 0))
+    return (rows.groupBy("gp").agg(F.min("gpLabel").alias("gpLabel"),
+                                   F.sum("_n").cast("long").alias("n"))
+            .orderBy(F.desc("n"), "gp"))
 
 
 # Reference SQL (DuckDB) for the graph extracts, over the de-duplicated graph.

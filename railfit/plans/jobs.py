@@ -149,7 +149,7 @@ def graph_gauge_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
                              f"{folder}/segment_lowest_code")
     out.write_csv(gr.graph_label_dictionary(triples), f"{folder}/gauge_labels", single_file=True)
     cat = prof.build_catalogue(read_table(spark, tables_dir, "gauge_shapes"))
-    gr.best_class(lowest, gr.class_table(cat.best_per_track)) \
+    gr.graph_best_class(triples, gr.class_table(cat.best_per_track)) \
         .write.mode("overwrite").parquet(f"{folder}/best_class")
     return lowest
 

@@ -173,7 +173,7 @@ def segment_lowest_code(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def gauge_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reduced graph segments per lowest gauge code."""
-    return gr.gauge_frequency(segment_lowest_code(spark, tables_dir))
+    return gr.graph_gauge_frequency(_triples(spark, tables_dir))
 
 
 def _classes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -182,7 +182,7 @@ def _classes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def best_class(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Highest international class per coordinate quadruple of the graph."""
-    return gr.best_class(segment_lowest_code(spark, tables_dir), _classes(spark, tables_dir))
+    return gr.graph_best_class(_triples(spark, tables_dir), _classes(spark, tables_dir))
 
 
 def max_speed(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from railfit.operators import graph as gr
 from railfit.sources.tables import read_table
@@ -19,6 +20,13 @@ def test_fast_reductions_equal_full_extract(spark, data_dir, folder):
     _same(gr.segment_lowest_code(triples).drop("sol"), gr.lowest_code(decoded))
     _same(gr.graph_label_dictionary(triples), gr.label_dictionary(decoded))
     _same(gr.graph_max_speed(triples), gr.max_speed(gr.extract_speeds(triples)))
+    lowest = gr.segment_lowest_code(triples).drop("sol")
+    _same(gr.graph_gauge_frequency(triples), gr.gauge_frequency(lowest))
+    # Made-up class table: every label present gets a rank by its name.
+    labels = gr.label_dictionary(decoded).select(F.col("gauge_label").alias("gpLabel"))
+    classes = labels.select("gpLabel", F.col("gpLabel").alias("_class"),
+                            (F.abs(F.hash("gpLabel")) % 7 + 1).alias("_rank"))
+    _same(gr.graph_best_class(triples, classes), gr.best_class(lowest, classes))
 
 
 def test_graph_is_a_set_and_labels_optional(spark):

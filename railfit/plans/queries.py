@@ -33,8 +33,17 @@ def _profiles(spark: SparkSession, tables_dir: str, catalogue: str = "upper") ->
     return prof.valid_profiles(read_table(spark, tables_dir, "gauge_shapes"), catalogue)
 
 
+# Catalogues derived in this Spark application, by tables folder. Building one
+# runs the containment join and checkpoints its small results to shared
+# storage; every later query of the session reuses those files.
+_CATALOGUES: dict[tuple[str, str], prof.Catalogue] = {}
+
+
 def _catalogue(spark: SparkSession, tables_dir: str) -> prof.Catalogue:
-    return prof.build_catalogue(read_table(spark, tables_dir, "gauge_shapes"))
+    key = (spark.sparkContext.applicationId, tables_dir)
+    if key not in _CATALOGUES:
+        _CATALOGUES[key] = prof.build_catalogue(read_table(spark, tables_dir, "gauge_shapes"))
+    return _CATALOGUES[key]
 
 
 def profile_fits(spark: SparkSession, tables_dir: str, catalogue: str = "upper") -> DataFrame:

@@ -75,16 +75,26 @@ def _endpoint_geometry(triples: DataFrame, v: Vocabulary) -> DataFrame:
     return canon.join(geom, "_op").join(wkt, "_g").select("_canon", "_wkt")
 
 
-def _sections_with_endpoints(triples: DataFrame, v: Vocabulary) -> DataFrame:
-    """sol, startWKT, endWKT, track for every section track and endpoint binding."""
-    sols = _instances(triples, v.section_class, "sol", v)
-    tracks = _slice(triples, v.track, "sol", "track")
+def _with_endpoints(per_section: DataFrame, triples: DataFrame, v: Vocabulary) -> DataFrame:
+    """``per_section`` rows (keyed by sol) crossed with the section's endpoint WKTs.
+
+    Shared canonical IRIs multiply rows by (start bindings x end bindings).
+    The product is formed last, by joins on ``sol`` only, so it is never
+    shuffled again: everything keyed otherwise (tracks, profiles, labels) is
+    joined while the rows are still one per section track.
+    """
     ends = _endpoint_geometry(triples, v)
     start = (_slice(triples, v.op_start, "sol", "_canon").join(ends, "_canon")
              .select("sol", F.col("_wkt").alias("startWKT")))
     end = (_slice(triples, v.op_end, "sol", "_canon").join(ends, "_canon")
            .select("sol", F.col("_wkt").alias("endWKT")))
-    return sols.join(start, "sol").join(end, "sol").join(tracks, "sol")
+    return per_section.join(start, "sol").join(end, "sol")
+
+
+def _section_tracks(triples: DataFrame, v: Vocabulary) -> DataFrame:
+    """sol, track for every track of a typed section."""
+    sols = _instances(triples, v.section_class, "sol", v)
+    return sols.join(_slice(triples, v.track, "sol", "track"), "sol")
 
 
 def extract_gauges(triples: DataFrame, lang: str = "en",
@@ -92,16 +102,17 @@ def extract_gauges(triples: DataFrame, lang: str = "en",
     """sol, startWKT, endWKT, track, gp, gpLabel; the label is optional."""
     gp = _slice(triples, v.gauging, "track", "gp")
     labels = _slice(triples, v.pref_label, "gp", "gpLabel", lang=lang)
-    rows = _sections_with_endpoints(triples, v).join(gp, "track")
-    return lookup_join(rows, labels, "gp", "left").select(
+    per_track = lookup_join(_section_tracks(triples, v).join(gp, "track"), labels, "gp", "left")
+    return _with_endpoints(per_track, triples, v).select(
         "sol", "startWKT", "endWKT", "track", "gp", "gpLabel")
 
 
 def extract_speeds(triples: DataFrame, v: Vocabulary = VOCAB) -> DataFrame:
     """startWKT, endWKT, speed (int) for every track with a permitted speed."""
     speed = _slice(triples, v.speed, "track", "_speed")
-    return (_sections_with_endpoints(triples, v).join(speed, "track")
-            .select("startWKT", "endWKT", parse_int(F.col("_speed")).alias("speed")))
+    per_track = _section_tracks(triples, v).join(speed, "track") \
+        .select("sol", parse_int(F.col("_speed")).alias("speed"))
+    return _with_endpoints(per_track, triples, v).select("startWKT", "endWKT", "speed")
 
 
 def extract_platforms(triples: DataFrame, v: Vocabulary = VOCAB) -> DataFrame:
@@ -141,6 +152,32 @@ def decode_segments(extract: DataFrame) -> DataFrame:
             .select("sol", *COORDS, "gp_code", "gpLabel"))
 
 
+def decode_graph_segments(triples: DataFrame, lang: str = "en",
+                          v: Vocabulary = VOCAB) -> DataFrame:
+    """The gauge extract decoded, with each WKT and code parsed once.
+
+    Equals ``decode_segments(extract_gauges(triples, lang))``. Parsing text is
+    the costly step, and every endpoint binding repeats across the section's
+    (start x end) product, so points are decoded per station binding and
+    codes per track before the product is formed.
+    """
+    gp = _slice(triples, v.gauging, "track", "gp")
+    labels = _slice(triples, v.pref_label, "gp", "gpLabel", lang=lang)
+    per_track = (lookup_join(_section_tracks(triples, v).join(gp, "track"), labels, "gp", "left")
+                 .select("sol", _gp_code(F.col("gp")).alias("gp_code"), "gpLabel")
+                 .filter(F.col("gp_code").isNotNull()))
+    p = parse_point_wkt(F.col("_wkt"))
+    points = (_endpoint_geometry(triples, v).select("_canon", p.alias("p"))
+              .filter(F.col("p.x").isNotNull() & F.col("p.y").isNotNull()))
+    start = (_slice(triples, v.op_start, "sol", "_canon").join(points, "_canon")
+             .select("sol", F.col("p.y").alias("latitude_start"),
+                     F.col("p.x").alias("longitude_start")))
+    end = (_slice(triples, v.op_end, "sol", "_canon").join(points, "_canon")
+           .select("sol", F.col("p.y").alias("latitude_end"), F.col("p.x").alias("longitude_end")))
+    return (per_track.join(start, "sol").join(end, "sol")
+            .select("sol", *COORDS, "gp_code", "gpLabel"))
+
+
 def segment_rejects(extract: DataFrame) -> DataFrame:
     """Gauge extract rows whose WKT is not a point or whose code is not 0..65535."""
     bad = (parse_point_wkt(F.col("startWKT")).isNull()

@@ -163,7 +163,7 @@ def extract_platforms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def decode_graph_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gauge extract with numeric coordinates and integer codes."""
-    return gr.decode_segments(extract_gauges(spark, tables_dir))
+    return gr.decode_graph_segments(_triples(spark, tables_dir))
 
 
 def label_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ def _same(a, b):
 def test_fast_reductions_equal_full_extract(spark, data_dir, folder):
     triples = read_table(spark, os.path.join(data_dir, folder), "kg_triples")
     decoded = gr.decode_segments(gr.extract_gauges(triples))
+    _same(gr.decode_graph_segments(triples), decoded)
     _same(gr.segment_lowest_code(triples).drop("sol"), gr.lowest_code(decoded))
     _same(gr.graph_label_dictionary(triples), gr.label_dictionary(decoded))
     _same(gr.graph_max_speed(triples), gr.max_speed(gr.extract_speeds(triples)))

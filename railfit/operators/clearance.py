@@ -159,7 +159,7 @@ def links_to_segments(attached: DataFrame) -> DataFrame:
         F.col("_p.b.y").alias("latitude_end"), F.col("_p.b.x").alias("longitude_end"))
 
 
-# Reference SQL (DuckDB) for ``build_crosswalk``.
+# DuckDB SQL stating the result of ``build_crosswalk``.
 CROSSWALK_PAIRS_SQL = """
 SELECT DISTINCT line_of_route, elr FROM (
     SELECT line_of_route, elr FROM route_crosswalk WHERE elr IS NOT NULL
@@ -168,7 +168,7 @@ SELECT DISTINCT line_of_route, elr FROM (
     FROM route_crosswalk WHERE elr_list IS NOT NULL)
 """
 
-# Reference SQL (DuckDB) for ``identify_links``.
+# DuckDB SQL stating the result of ``identify_links``.
 NUMBERED_LINKS_SQL = """
 SELECT elr,
        CAST(row_number() OVER (PARTITION BY elr ORDER BY link_wkt) AS INTEGER) AS link_no,

@@ -481,7 +481,7 @@ def graph_gauge_frequency(triples: DataFrame, v: Vocabulary = VOCAB) -> DataFram
             .orderBy(F.desc("n"), "gp"))
 
 
-# Reference SQL (DuckDB) for the graph extracts, over the de-duplicated graph.
+# DuckDB SQL for the graph extracts, over the de-duplicated graph.
 _GRAPH_CTES = r"""
 WITH t AS (SELECT DISTINCT s, p, o, lang FROM kg_triples),
 sol AS (SELECT DISTINCT s AS sol FROM t

@@ -164,7 +164,7 @@ def latest_points(points: DataFrame) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB) for ``parse_points``: the same rows from the raw table.
+# DuckDB SQL stating the result of ``parse_points``: the same rows from the raw table.
 PARSED_POINTS_SQL = r"""
 SELECT source_file, op_id,
        CASE WHEN regexp_full_match(latitude, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')

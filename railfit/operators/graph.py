@@ -326,11 +326,16 @@ def endpoint_rejects(triples: DataFrame, v: Vocabulary = VOCAB) -> DataFrame:
             .withColumn("reason", F.lit("undecodable point")))
 
 
+def _section_points(triples: DataFrame, v: Vocabulary) -> DataFrame:
+    """sol, role, p: distinct decoded endpoint points of each section."""
+    return (endpoint_bindings(triples, v)
+            .select("sol", "role", parse_point_wkt(F.col("wkt")).alias("p"))
+            .filter(F.col("p").isNotNull()).distinct())
+
+
 def section_endpoints(triples: DataFrame, v: Vocabulary = VOCAB) -> DataFrame:
     """sol and the four coordinates: every distinct decoded start x end pair."""
-    pts = (endpoint_bindings(triples, v)
-           .select("sol", "role", parse_point_wkt(F.col("wkt")).alias("p"))
-           .filter(F.col("p").isNotNull()).distinct())
+    pts = _section_points(triples, v)
     starts = pts.filter(F.col("role") == "start").select(
         "sol", F.col("p.y").alias("latitude_start"), F.col("p.x").alias("longitude_start"))
     ends = pts.filter(F.col("role") == "end").select(
@@ -368,6 +373,26 @@ def segment_lowest_code(triples: DataFrame, v: Vocabulary = VOCAB) -> DataFrame:
             .select("sol", *COORDS, F.col("m.gp_code").alias("gp"), F.col("m.gpLabel").alias("gpLabel")))
 
 
+def graph_lowest_code_by_latitude(triples: DataFrame, v: Vocabulary = VOCAB) -> DataFrame:
+    """Lowest code per section and latitude pair, reduced before the product.
+
+    Equals ``lowest_code_by_latitude`` over ``segment_lowest_code`` rows. A
+    section's code is fixed, and a (sol, start latitude, end latitude) group
+    is the full product of its starts at that latitude and its ends at that
+    latitude, so the smallest longitude pair is (smallest start longitude,
+    smallest end longitude): both are taken per section before crossing.
+    """
+    pts = _section_points(triples, v)
+    starts = (pts.filter(F.col("role") == "start")
+              .groupBy("sol", F.col("p.y").alias("latitude_start"))
+              .agg(F.min("p.x").alias("longitude_start")))
+    ends = (pts.filter(F.col("role") == "end")
+            .groupBy("sol", F.col("p.y").alias("latitude_end"))
+            .agg(F.min("p.x").alias("longitude_end")))
+    return (_section_lowest(triples, v).join(starts, "sol").join(ends, "sol")
+            .select(*COORDS, F.col("m.gp_code").alias("gp"), F.col("m.gpLabel").alias("gpLabel")))
+
+
 def graph_label_dictionary(triples: DataFrame, v: Vocabulary = VOCAB) -> DataFrame:
     """Distinct code and English label pairs of sections with decodable endpoints.
 

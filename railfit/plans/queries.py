@@ -201,8 +201,7 @@ def max_speed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lowest_code_by_latitude(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lowest gauge code per section and latitude pair (longitudes merged)."""
-    lowest = _lowest_with_section(spark, tables_dir).withColumnRenamed("gp", "gp_code")
-    return gr.lowest_code_by_latitude(lowest)
+    return gr.graph_lowest_code_by_latitude(_triples(spark, tables_dir))
 
 
 def class_by_latitude(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,7 +21,10 @@ def test_fast_reductions_equal_full_extract(spark, data_dir, folder):
     _same(gr.segment_lowest_code(triples).drop("sol"), gr.lowest_code(decoded))
     _same(gr.graph_label_dictionary(triples), gr.label_dictionary(decoded))
     _same(gr.graph_max_speed(triples), gr.max_speed(gr.extract_speeds(triples)))
-    lowest = gr.segment_lowest_code(triples).drop("sol")
+    with_sol = gr.segment_lowest_code(triples)
+    lowest = with_sol.drop("sol")
+    _same(gr.graph_lowest_code_by_latitude(triples),
+          gr.lowest_code_by_latitude(with_sol.withColumnRenamed("gp", "gp_code")))
     _same(gr.graph_gauge_frequency(triples), gr.gauge_frequency(lowest))
     # Made-up class table: every label present gets a rank by its name.
     labels = gr.label_dictionary(decoded).select(F.col("gauge_label").alias("gpLabel"))

@@ -484,6 +484,37 @@ def graph_best_class(triples: DataFrame, classes: DataFrame,
         *COORDS, F.col("b._rank").alias("val"), F.col("b._class").alias("gpLabel"))
 
 
+def graph_class_by_latitude(triples: DataFrame, classes: DataFrame,
+                            v: Vocabulary = VOCAB) -> DataFrame:
+    """Highest class per latitude pair, merged per station pair first.
+
+    Equals ``best_class`` with latitude keys over
+    ``graph_lowest_code_by_latitude``. Classes merge per (start station,
+    end station) pair; each station's points are reduced to the smallest
+    longitude per latitude; rows of one latitude pair then hold full
+    products of those, so their smallest (start, end) longitude pair is the
+    same as over the section rows.
+    """
+    per_section = lookup_join(
+        _section_lowest(triples, v).select("sol", F.col("m.gpLabel").alias("gpLabel")),
+        classes, "gpLabel", "inner").select("sol", F.struct("_rank", "_class").alias("b"))
+    pairs = (per_section.join(section_station_pairs(triples, v), "sol")
+             .groupBy("_cs", "_ce").agg(F.max("b").alias("b")))
+    by_lat = (station_points(triples, v).groupBy("_canon", "latitude")
+              .agg(F.min("longitude").alias("longitude")))
+    start = by_lat.select(F.col("_canon").alias("_cs"), F.col("latitude").alias("latitude_start"),
+                          F.col("longitude").alias("longitude_start"))
+    end = by_lat.select(F.col("_canon").alias("_ce"), F.col("latitude").alias("latitude_end"),
+                        F.col("longitude").alias("longitude_end"))
+    out = (pairs.join(start, "_cs").join(end, "_ce")
+           .groupBy("latitude_start", "latitude_end")
+           .agg(F.max("b").alias("b"),
+                F.min(F.struct("longitude_start", "longitude_end")).alias("lon")))
+    return out.select("latitude_start", F.col("lon.longitude_start").alias("longitude_start"),
+                      "latitude_end", F.col("lon.longitude_end").alias("longitude_end"),
+                      F.col("b._rank").alias("val"), F.col("b._class").alias("gpLabel"))
+
+
 def graph_gauge_frequency(triples: DataFrame, v: Vocabulary = VOCAB) -> DataFrame:
     """Rows of ``segment_lowest_code`` per lowest code, counted without building them.
 

@@ -206,8 +206,7 @@ def lowest_code_by_latitude(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def class_by_latitude(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Highest international class per latitude pair."""
-    return gr.best_class(lowest_code_by_latitude(spark, tables_dir), _classes(spark, tables_dir),
-                         keys=("latitude_start", "latitude_end"))
+    return gr.graph_class_by_latitude(_triples(spark, tables_dir), _classes(spark, tables_dir))
 
 
 def segment_speed_and_class(spark: SparkSession, tables_dir: str) -> DataFrame:

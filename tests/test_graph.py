@@ -31,6 +31,9 @@ def test_fast_reductions_equal_full_extract(spark, data_dir, folder):
     classes = labels.select("gpLabel", F.col("gpLabel").alias("_class"),
                             (F.abs(F.hash("gpLabel")) % 7 + 1).alias("_rank"))
     _same(gr.graph_best_class(triples, classes), gr.best_class(lowest, classes))
+    by_lat = gr.lowest_code_by_latitude(with_sol.withColumnRenamed("gp", "gp_code"))
+    _same(gr.graph_class_by_latitude(triples, classes),
+          gr.best_class(by_lat, classes, keys=("latitude_start", "latitude_end")))
 
 
 def test_graph_is_a_set_and_labels_optional(spark):

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from railfit.session import run_folder
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True if ``path`` exists on its (Hadoop) file system."""
@@ -60,6 +62,14 @@ def materialize(df: DataFrame, path: str, reuse: bool = False) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def store_stage(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh folder under the shared root and read it back.
+
+    Cuts lineage, survives lost executors, and gives the planner real sizes.
+    """
+    return materialize(df, run_folder(df.sparkSession, name))
+
+
 def write_sidecar(spark: SparkSession, path: str, title: str | None, credit: str | None) -> str:
     """One JSON object ``{"t": title, "c": credit}`` in a folder of one part."""
     spark.createDataFrame([(title, credit)], "t string, c string").coalesce(1) \

@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 
 from railfit.llm.decontaminate import find_benchmark_passages
 from railfit.llm.language import identify_language, language_profiles
+from railfit.llm.licences import find_licences
 from railfit.llm.personal_data import BASE_KINDS, find_personal_data
 from railfit.llm.pieces import encode_pieces
 from railfit.llm.quality import BASE, POLICIES, apply_policy, quality_ledger, rule_bits
+from railfit.llm.repeats import find_repeats, without_repeats
 from railfit.llm.simhash import near_duplicate_groups
 from railfit.llm.token_files import map_token_files, with_starts, write_token_files
 from railfit.session import run_folder
@@ -63,6 +65,13 @@ def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
                          "component_id")
 
 
+def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licence notices within each document."""
+    return find_licences(_table(spark, tables_dir, "documents")).select(
+        "doc_id", F.size("licences").cast("long").alias("n_notices"),
+        F.array_sort(F.array_distinct(F.transform("licences", lambda x: x["licence"]))).alias("licence_ids"), "licences")
+
+
 def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each document holds personal data; counts cover strictly checked formats."""
     found = find_personal_data(_table(spark, tables_dir, "documents"))
@@ -85,6 +94,17 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("ledger.failed").alias("failed_bits"))
 
 
+def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document once strings that occur elsewhere are removed."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    removed = F.aggregate("repeats", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return find_repeats(docs).select(
+        "doc_id", F.octet_length("text").cast("long").alias("n_bytes"), removed.alias("n_removed"),
+        F.size("repeats").cast("long").alias("n_spans"),
+        F.sha2(F.when(F.size("repeats") == 0, F.col("text").cast("binary"))
+               .otherwise(without_repeats(F.col("text"), F.col("repeats"))), 256).alias("kept_sha256"))
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted language of every document; a quarter of them is held out of the profiles."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "lang", "text")

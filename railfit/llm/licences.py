@@ -68,7 +68,7 @@ def find_licences(docs: DataFrame, notices: Iterable[tuple[str, str]] = NOTICES,
              .withColumn("theirs", F.size("pairs")).filter("theirs > 0"))
     low, high = known.agg(F.min("theirs"), F.max("theirs")).first()
     if low is None:
-        low, high = 1, 0
+        low, high = 1, 1
     # The coefficient of two sets of these sizes if the smaller lies in the larger.
     reach = lambda own, theirs: 2 * F.least(own, theirs) / (own + theirs)
     nearest = lambda own: F.least(F.greatest(own, F.lit(low)), F.lit(high))

@@ -7,14 +7,16 @@ piece's length can still be extended. As soon as the best ways to all of those
 run through one common boundary, everything before it is final: its ids are
 committed and forgotten. So the window stays short however long the text is.
 
-No piece spans the start of a word, so all ways meet there, and a word's ids can
-be remembered for its next occurrence.
+No piece spans the start of a word, so all ways meet there (and, in most models,
+between letters and punctuation). The ids of such a stretch are remembered for
+its next occurrence.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -59,10 +61,35 @@ class PieceModel:
                 self.surface[i] = bytes([b])
         inside = {c for piece in self.pieces if len(piece) > 1 for c in piece}
         # A word: its leading spaces and what follows up to the next one. A line
-        # end is a word of its own unless some piece contains it.
+        # end stands alone unless some piece contains it.
         end = "" if "\n" in inside else "\n"
-        self.word = re.compile(f"{SPACE}*[^{SPACE}{end}]+|{SPACE}+" + (f"|{end}" if end else ""))
-        self.ids = WordCache(lambda word: np.fromiter(self.viterbi(word), "<u4").tobytes())
+        whole = f"{SPACE}*[^{SPACE}{end}]+|{SPACE}+" + (f"|{end}" if end else "")
+        marks = re.compile(r"[A-Za-z\u00C0-\u024F][!-/:-@]|[!-/:-@][A-Za-z\u00C0-\u024F]")
+        letters = f"{SPACE}?[A-Za-z\u00C0-\u024F]+(?=[!-/:-@{SPACE}{end}]|$)"
+        apart = f"{letters}|(?<=[A-Za-z\u00C0-\u024F])[!-/:-@]+(?=[{SPACE}{end}]|$)|"
+        self.word = re.compile(("" if any(map(marks.search, self.pieces)) else apart) + whole)
+        self.starts = {piece[:n] for piece in self.pieces for n in range(1, len(piece) + 1)}
+        self.ids = WordCache(self._word_ids)
+
+    def _word_ids(self, word: str) -> bytes:
+        return array("I", self._short(word) if len(word) <= self.longest else self.viterbi(word)).tobytes()
+
+    def _short(self, text: str) -> list[int]:
+        """``viterbi`` for a text within the window, where nothing is committed before its end."""
+        pieces, starts, n = self.pieces, self.starts, len(text)
+        cost, way = [0.0] + [math.inf] * n, [(0, None)] * (n + 1)
+        for at in range(n):
+            so_far = cost[at]
+            if so_far + _BYTE_COST < cost[at + 1]:
+                cost[at + 1], way[at + 1] = so_far + _BYTE_COST, (at, None)
+            for end in range(at + 1, n + 1):
+                part = text[at:end]
+                if part not in starts:
+                    break
+                found = pieces.get(part)
+                if found and so_far + found[0] < cost[end]:
+                    cost[end], way[end] = so_far + found[0], (at, found[1])
+        return self._path(text, way, 0, n)
 
     def viterbi(self, text: str) -> Iterator[int]:
         """Yield the ids of the cheapest pieces of ``text`` as they become final."""
@@ -98,7 +125,7 @@ class PieceModel:
     def _path(self, text, best, done, end) -> list[int]:
         out = []
         while end > done:
-            _, start, piece = best[end]
+            start, piece = best[end][-2:]
             if piece is not None:
                 out.append(piece)
             elif self.has_bytes:

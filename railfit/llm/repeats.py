@@ -172,16 +172,18 @@ def find_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", le
         scan, "row bigint, segments array<struct<anchor:bigint,body:bigint,start:bigint,size:int>>")
         .filter(F.size("segments") > 0), "segments")
     found = cut.select("row", F.inline("segments"))
-    bodies = found.groupBy("anchor", "body").agg(F.count("*").alias("copies"), F.min("size").alias("size"))
+    # Copies are merged before anything is gathered by anchor, however many there are.
+    bodies = store_stage(found.groupBy("anchor", "body").agg(
+        F.count("*").alias("copies"), F.min("size").alias("size"),
+        F.min(F.struct("row", "start")).alias("at")), "segment-texts")
     anchors = store_stage(bodies.groupBy("anchor").agg(
         F.sum("copies").alias("copies"), F.count("*").alias("bodies"),
         F.sum(F.col("size") + 1).alias("bytes")).filter("copies > 1"), "anchors")
 
     # One copy of each segment that shares its anchor with another text.
-    wanted = (found.join(anchors.filter("bodies > 1").select("anchor", "bytes"), "anchor")
-              .groupBy("anchor", "body").agg(F.min(F.struct("row", "start", "size", "bytes")).alias("at"))
+    wanted = (bodies.join(anchors.filter("bodies > 1").select("anchor", "bytes"), "anchor")
               .groupBy("at.row").agg(F.collect_list(F.struct(
-                  "anchor", "body", "at.start", "at.size", "at.bytes")).alias("wanted")))
+                  "anchor", "body", "at.start", "size", "bytes")).alias("wanted")))
     sources = docs.select(key.alias("row"), F.col(f"`{text}`").cast("binary").alias("_text")).join(wanted, "row")
 
     def extract(batches):

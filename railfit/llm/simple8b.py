@@ -28,7 +28,10 @@ def _encode_block(ids: np.ndarray) -> np.ndarray:
         if count > n:
             continue
         wide = np.concatenate([[0], np.cumsum(width > _WIDTHS[s])])
-        selector[:n - count + 1][wide[count:] == wide[:n - count + 1]] = s
+        fits = wide[count:] == wide[:n - count + 1]
+        if not fits.any():
+            break  # then more numbers in narrower fields don't fit either
+        selector[:n - count + 1][fits] = s
     # Near the end, fall back to the largest field count that is still there.
     step = np.where(selector == _ESCAPE, 1, np.array([*FIELDS, 1, 1])[selector]).tolist()
     at, heads = 0, []

@@ -1,10 +1,11 @@
 """Token files: documents as token ids, packed with Simple-8b, in doc_id order.
 
-A token file is a Parquet folder with one row per document: doc_id, n_tokens,
-``words`` (the ids as little-endian Simple-8b words), ``blocks`` (the word at
-which each block of ids starts) and ``shard``. Shards hold ascending ranges of
-doc_id, and documents ascend within a shard, so a document's position in the
-whole id stream follows from the token counts alone.
+A token file is a Parquet folder. Each row holds a few consecutive documents:
+``docs`` (doc_id and n_tokens of each), ``words`` (all their ids as little-endian
+Simple-8b words), ``blocks`` (the word at which each block of ids starts) and
+``shard``. Shards hold ascending ranges of doc_id, and documents ascend within a
+shard, so a document's position in the whole id stream follows from the token
+counts alone.
 """
 
 from __future__ import annotations
@@ -23,41 +24,68 @@ from pyspark.sql.pandas.types import from_arrow_type
 from railfit.llm import simple8b
 from railfit.llm.word_cache import WordCache
 
+ROW_TOKENS = 1 << 16  # ids in a row, unless its one document is longer
+
 # Letters with ASCII punctuation around them. The tokenizer never joins a letter
 # to such a mark, so the three parts may be encoded apart. An apostrophe starts
 # contractions and "<|" special tokens: such words are encoded whole.
 _PARTS = re.compile(r"([!-&(-/:-@\[-`{-~]*)([^\W\d_]+)([!-&(-/:-@\[-`{-~]*)")
 
 
-@lru_cache(maxsize=2)
-def _word_ids(tokenizer_file: str) -> WordCache:
+class _Words:
     """Ids of the words between ASCII white space, which the tokenizer drops."""
-    from tokenizers import Tokenizer
 
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    parts = WordCache(lambda s: np.array(tokenizer.encode_batch_fast([s], add_special_tokens=False)[0].ids,
-                                         "<u4").tobytes())
+    def __init__(self, tokenizer_file: str):
+        from tokenizers import Tokenizer
+
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        vocab = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocab.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocab.items() if token.endswith("</w>")]] = True
+        self.parts = WordCache(lambda s: self._encode([s])[0].tobytes())
+        self.words = WordCache(lambda w: b"".join(map(self.parts.__getitem__, self.split(w))))
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def encode(word: bytes) -> bytes:
+    @staticmethod
+    def split(word: bytes) -> list[str]:
+        """Parts of a word that may be encoded apart."""
         text = word.decode()
         found = None if "<|" in text else _PARTS.fullmatch(text)
         if not found:
-            return parts[text] if text else b""
+            return [text]
         before, core, after = found.groups()
         if core.isascii():
             core = core.lower()
         elif not unicodedata.normalize("NFC", core).lower()[-1].isalnum():
-            return parts[text]  # ends in a combining mark, which does join a following mark
-        return (parts[before] if before else b"") + parts[core] + (parts[after] if after else b"")
+            return [text]  # ends in a combining mark, which does join a following mark
+        return [part for part in (before, core, after) if part]
+
+    def learn(self, words: list[bytes]) -> None:
+        """Encode the new words among ``words``, many at a time."""
+        parts = {part for word in set(words).difference(self.words) for part in self.split(word)}
+        new = [part for part in parts.difference(self.parts) if part.isalpha()]
+        for at in range(0, len(new), 256):
+            some = new[at:at + 256]
+            ids = self._encode([" ".join(some)])[0]
+            ends = np.flatnonzero(self.ends_word[ids]) + 1
+            if len(ends) == len(some):  # one token ends each word
+                for part, own in zip(some, np.split(ids, ends[:-1])):
+                    self.parts.keep(part, own.tobytes())
 
-    return WordCache(encode)
+
+@lru_cache(maxsize=2)
+def _words(tokenizer_file: str) -> _Words:
+    return _Words(tokenizer_file)
 
 
 def encode_text(text: str | None, tokenizer_file: str) -> np.ndarray:
     """The ids of a whole text, without special tokens added."""
-    ids = b"".join(map(_word_ids(tokenizer_file).__getitem__, (text or "").encode().split()))
-    return np.frombuffer(ids, "<u4")
+    known, words = _words(tokenizer_file), (text or "").encode().split()
+    known.learn(words)
+    return np.frombuffer(b"".join(map(known.words.__getitem__, words)), "<u4")
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int,
@@ -69,23 +97,32 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     appended to each document. A null or empty text is ``end_id`` alone. A null
     doc_id sorts first; rows with equal doc_id follow each other in any order.
     """
+    def packed(held):
+        ids = np.concatenate([ids for _, ids in held])
+        words, blocks = simple8b.encode(ids)
+        counts = pa.array([len(ids) for _, ids in held], pa.int64())
+        own = pa.StructArray.from_arrays([pa.concat_arrays([i for i, _ in held]), counts], ["doc_id", "n_tokens"])
+        return pa.RecordBatch.from_arrays(
+            [pa.ListArray.from_arrays([0, len(held)], own), pa.array([words.astype("<u8").tobytes()], pa.binary()),
+             pa.array([blocks], pa.list_(pa.int64()))], ["docs", "words", "blocks"])
+
     def encode(batches):
+        held, size = [], 0
         for batch in batches:
-            coded = []
-            for value in batch.column(1):
+            for i, value in enumerate(batch.column(1)):
                 ids = np.append(encode_text(value.as_py(), tokenizer_file), np.uint32(end_id))
-                words, blocks = simple8b.encode(ids)
-                coded.append((len(ids), words.astype("<u8").tobytes(), blocks))
-            n, words, blocks = zip(*coded) if coded else ((), (), ())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(n, pa.int64()), pa.array(words, pa.binary()),
-                 pa.array(blocks, pa.list_(pa.int64()))], ["doc_id", "n_tokens", "words", "blocks"])
+                if held and size + len(ids) > ROW_TOKENS:
+                    yield packed(held)
+                    held, size = [], 0
+                held.append((batch.column(0).slice(i, 1), ids))
+                size += len(ids)
+        if held:
+            yield packed(held)
 
     kind = docs.schema[doc_id].dataType.simpleString()
     (docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-     .repartitionByRange("doc_id")
-     .mapInArrow(encode, f"doc_id {kind}, n_tokens bigint, words binary, blocks array<bigint>")
-     .sortWithinPartitions("doc_id")
+     .repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+     .mapInArrow(encode, f"docs array<struct<doc_id:{kind},n_tokens:bigint>>, words binary, blocks array<bigint>")
      .withColumn("shard", F.spark_partition_id())
      .write.parquet(path))
     return path
@@ -97,7 +134,7 @@ def with_starts(read: DataFrame, path: str) -> DataFrame:
     Each shard sums its own counts; across shards only one total a shard is summed.
     """
     stored = read.sparkSession.read.parquet(path)
-    totals = stored.groupBy("shard").agg(F.sum("n_tokens").alias("total"))
+    totals = stored.select("shard", F.inline("docs")).groupBy("shard").agg(F.sum("n_tokens").alias("total"))
     before = totals.select("shard", F.coalesce(F.sum("total").over(
         Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"))
     within = Window.partitionBy("shard").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, -1)
@@ -115,16 +152,15 @@ def map_token_files(spark: SparkSession, path: str, summarise, column: str, colu
 
     def read(batches):
         for batch in batches:
-            values = []
-            for words, blocks in zip(batch.column("words"), batch.column("blocks")):
+            for shard, docs, words, blocks in zip(*(batch.column(c) for c in ("shard", "docs", "words", "blocks"))):
                 ids = simple8b.decode(np.frombuffer(words.as_buffer(), "<u8"), np.array(blocks.as_py(), np.int64))
-                values.append((len(ids), summarise(ids.astype("<u4"))))
-            n, values = zip(*values) if values else ((), ())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("shard"), batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(values, column_type)],
-                ["shard", "doc_id", "n_tokens", column])
+                own, counts = docs.values.field("doc_id"), docs.values.field("n_tokens").to_numpy()
+                values = [summarise(part) for part in np.split(ids.astype("<u4"), np.cumsum(counts)[:-1])]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([shard.as_py()] * len(own), pa.int32()), own, pa.array(counts), pa.array(values, column_type)],
+                    ["shard", "doc_id", "n_tokens", column])
 
-    schema = stored.select("shard", "doc_id", "n_tokens").schema.add(column, from_arrow_type(column_type))
+    schema = stored.select("shard", F.inline("docs")).schema.add(column, from_arrow_type(column_type))
     return stored.mapInArrow(read, schema)
 
 

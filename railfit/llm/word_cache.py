@@ -22,8 +22,12 @@ class WordCache(dict):
 
     def __missing__(self, word: bytes | str) -> bytes:
         ids = self.encode(word)
+        self.keep(word, ids)
+        return ids
+
+    def keep(self, word: bytes | str, ids: bytes) -> None:
+        """Remember the ids of a word."""
         if len(word) <= _LONGEST:
             if len(self) >= self.limit:
                 self.clear()
             self[word] = ids
-        return ids

@@ -65,8 +65,8 @@ class _Words:
 
     def learn(self, words: list[bytes]) -> None:
         """Encode the new words among ``words``, many at a time."""
-        parts = {part for word in set(words).difference(self.words) for part in self.split(word)}
-        new = [part for part in parts.difference(self.parts) if part.isalpha()]
+        parts = {part for word in set(words) if word not in self.words for part in self.split(word)}
+        new = [part for part in parts if part not in self.parts and part.isalpha()]
         for at in range(0, len(new), 256):
             some = new[at:at + 256]
             ids = self._encode([" ".join(some)])[0]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-CACHE_WORDS = 400_000
+CACHE_WORDS = 1_000_000
 _LONGEST = 64
 
 

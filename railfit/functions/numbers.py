@@ -38,9 +38,8 @@ def parse_int(col: Column) -> Column:
 
 def parse_u16(col: Column) -> Column:
     """Text to int when it is an unsigned integer in 0..65535, else NULL."""
-    as_long = F.when(col.rlike(UNSIGNED_PATTERN) & (F.length(col) <= 6),
-                     col.try_cast("int"))
-    return F.when(as_long <= U16_MAX, as_long)
+    value = F.when(col.rlike(UNSIGNED_PATTERN), col).try_cast("decimal(38,0)")
+    return F.when(value <= U16_MAX, value.cast("int"))
 
 
 def round_significant(col: Column, digits: int = 3) -> Column:

@@ -38,9 +38,10 @@ HEADER_COLUMNS = {
 }
 TABLE_COLUMNS = ("route", "page", "line_of_route", "description") + FLAG_COLUMNS + ("notes",)
 
-# One tab-separated field: a double-quoted field (may hold tabs, "" is a
-# quote) that runs up to the next tab or the end, else any run of non-tabs.
-_FIELD = r'(?:^|\t)("(?:[^"]|"")*"(?=\t|$)|[^\t]*)'
+# A tab and its field: a double-quoted field (may hold tabs, "" is a quote) that
+# runs up to the next tab or the end, else any run of non-tabs. Possessive, so
+# a long quoted note needs no deep backtracking.
+_FIELD = r'\t("[^"]*+(?:""[^"]*+)*+"(?=\t|$)|[^\t]*+)'
 
 
 def _unquote(f):
@@ -51,7 +52,7 @@ def _unquote(f):
 
 def tsv_fields(line):
     """Fields of a tab-separated line; quoted fields lose their quotes."""
-    return F.transform(F.regexp_extract_all(line, F.lit(_FIELD), 1), _unquote)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit("\t"), line), F.lit(_FIELD), 1), _unquote)
 
 
 def page_lines(pages: DataFrame, marker: str = "W7", exclude: str = "archive",

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from railfit.functions.geometry import parse_point_wkt
 from railfit.functions.numbers import parse_int, parse_u16
-from railfit.operators.joins import lookup_join
 from railfit.operators.profiles import INTERNATIONAL_GAUGES
 
 COORDS = ["latitude_start", "longitude_start", "latitude_end", "longitude_end"]
@@ -102,7 +101,7 @@ def extract_gauges(triples: DataFrame, lang: str = "en",
     """sol, startWKT, endWKT, track, gp, gpLabel; the label is optional."""
     gp = _slice(triples, v.gauging, "track", "gp")
     labels = _slice(triples, v.pref_label, "gp", "gpLabel", lang=lang)
-    per_track = lookup_join(_section_tracks(triples, v).join(gp, "track"), labels, "gp", "left")
+    per_track = _section_tracks(triples, v).join(gp, "track").join(labels, "gp", "left")
     return _with_endpoints(per_track, triples, v).select(
         "sol", "startWKT", "endWKT", "track", "gp", "gpLabel")
 
@@ -163,7 +162,7 @@ def decode_graph_segments(triples: DataFrame, lang: str = "en",
     """
     gp = _slice(triples, v.gauging, "track", "gp")
     labels = _slice(triples, v.pref_label, "gp", "gpLabel", lang=lang)
-    per_track = (lookup_join(_section_tracks(triples, v).join(gp, "track"), labels, "gp", "left")
+    per_track = (_section_tracks(triples, v).join(gp, "track").join(labels, "gp", "left")
                  .select("sol", _gp_code(F.col("gp")).alias("gp_code"), "gpLabel")
                  .filter(F.col("gp_code").isNotNull()))
     p = parse_point_wkt(F.col("_wkt"))
@@ -244,7 +243,7 @@ def best_class(lowest: DataFrame, classes: DataFrame,
     ``keys`` defaults to the coordinate quadruple; with the two latitudes only,
     the longitude pair is the smallest one of the group.
     """
-    joined = lookup_join(lowest.select(*COORDS, "gpLabel"), classes, "gpLabel", "inner")
+    joined = lowest.select(*COORDS, "gpLabel").join(classes, "gpLabel", "inner")
     best = F.max(F.struct("_rank", "_class"))
     keys = list(keys)
     extra = [c for c in COORDS if c not in keys]
@@ -284,7 +283,7 @@ def platform_heights(platforms: DataFrame) -> DataFrame:
     """One row per height value: a range 'a-b' gives both ends, '' gives none."""
     loc = parse_point_wkt(F.col("WKT"))
     tokens = _height_tokens()
-    ok = loc.isNotNull() & F.forall(tokens, lambda t: parse_u16(t).isNotNull())
+    ok = loc.isNotNull() & (F.size(tokens) <= 2) & F.forall(tokens, lambda t: parse_u16(t).isNotNull())
     return (platforms.filter(ok)
             .select(loc["y"].alias("latitude"), loc["x"].alias("longitude"), "length",
                     F.explode(F.transform(tokens, lambda t: parse_u16(t))).alias("height")))
@@ -294,8 +293,8 @@ def platform_rejects(platforms: DataFrame) -> DataFrame:
     """Platform rows with an undecodable location or a height that is not 0..65535."""
     loc = parse_point_wkt(F.col("WKT"))
     tokens = _height_tokens()
-    ok = loc.isNotNull() & F.forall(F.coalesce(tokens, F.array(F.lit(None).cast("string"))),
-                                    lambda t: parse_u16(t).isNotNull())
+    tokens = F.coalesce(tokens, F.array(F.lit(None).cast("string")))
+    ok = loc.isNotNull() & (F.size(tokens) <= 2) & F.forall(tokens, lambda t: parse_u16(t).isNotNull())
     return platforms.filter(~ok).withColumn("reason", F.lit("undecodable"))
 
 
@@ -349,7 +348,7 @@ def section_codes(triples: DataFrame, lang: str = "en", v: Vocabulary = VOCAB) -
     tracks = _slice(triples, v.track, "sol", "track")
     gp = _slice(triples, v.gauging, "track", "gp")
     labels = _slice(triples, v.pref_label, "gp", "gpLabel", lang=lang)
-    rows = lookup_join(sols.join(tracks, "sol").join(gp, "track"), labels, "gp", "left")
+    rows = sols.join(tracks, "sol").join(gp, "track").join(labels, "gp", "left")
     return (rows.select("sol", _gp_code(F.col("gp")).alias("gp_code"), "gpLabel")
             .filter(F.col("gp_code").isNotNull()))
 
@@ -477,9 +476,8 @@ def graph_best_class(triples: DataFrame, classes: DataFrame,
     class is fixed by its lowest label, so it is looked up once per section
     and then spread over the section's endpoint pairs.
     """
-    per_section = lookup_join(
-        _section_lowest(triples, v).select("sol", F.col("m.gpLabel").alias("gpLabel")),
-        classes, "gpLabel", "inner").select("sol", F.struct("_rank", "_class").alias("b"))
+    per_section = (_section_lowest(triples, v).select("sol", F.col("m.gpLabel").alias("gpLabel"))
+                   .join(classes, "gpLabel").select("sol", F.struct("_rank", "_class").alias("b")))
     return spread_max(per_section, "b", triples, v).select(
         *COORDS, F.col("b._rank").alias("val"), F.col("b._class").alias("gpLabel"))
 
@@ -495,9 +493,8 @@ def graph_class_by_latitude(triples: DataFrame, classes: DataFrame,
     products of those, so their smallest (start, end) longitude pair is the
     same as over the section rows.
     """
-    per_section = lookup_join(
-        _section_lowest(triples, v).select("sol", F.col("m.gpLabel").alias("gpLabel")),
-        classes, "gpLabel", "inner").select("sol", F.struct("_rank", "_class").alias("b"))
+    per_section = (_section_lowest(triples, v).select("sol", F.col("m.gpLabel").alias("gpLabel"))
+                   .join(classes, "gpLabel").select("sol", F.struct("_rank", "_class").alias("b")))
     pairs = (per_section.join(section_station_pairs(triples, v), "sol")
              .groupBy("_cs", "_ce").agg(F.max("b").alias("b")))
     by_lat = (station_points(triples, v).groupBy("_canon", "latitude")

@@ -1,15 +1,11 @@
-"""Join and numbering helpers shared by the operators.
-
-``lookup_join`` broadcasts a lookup table only after proving it is small with
-a bounded count; otherwise it leaves the choice to Spark's planner (a shuffle
-join, with AQE splitting skewed partitions).
+"""Numbering rows within groups of any size.
 
 ``number_within_groups`` gives each row its 1-based position inside its group
 in a sort order, like ``row_number() over (partition by g order by o)``, but
 without putting a whole group in one task: rows are range-partitioned on the
 group and order columns, so a hot group spans many tasks, and each task's
 local positions are shifted by the row counts of the same group in earlier
-tasks.
+tasks. The partitioned rows are stored once, so both uses see the same tasks.
 """
 
 from __future__ import annotations
@@ -19,22 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest lookup (in rows) shipped to every executor by ``lookup_join``.
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
-
-def is_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True if ``df`` has at most ``max_rows`` rows (reads at most max_rows+1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def lookup_join(df: DataFrame, lookup: DataFrame, on, how: str = "left",
-                max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Join a (usually small) lookup table, broadcasting it only if proven small."""
-    if is_small(lookup, max_rows):
-        lookup = F.broadcast(lookup)
-    return df.join(lookup, on, how)
-
+from railfit.sinks.files import store_stage
 
 def number_within_groups(df: DataFrame, group_cols: Sequence[str],
                          order_cols: Sequence[str], out_col: str,
@@ -47,10 +28,10 @@ def number_within_groups(df: DataFrame, group_cols: Sequence[str],
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = list(group_cols) + list(order_cols)
-    ranged = (df.repartitionByRange(n, *keys)
-              .sortWithinPartitions(*keys)
-              .withColumn("_part", F.spark_partition_id())
-              .withColumn("_pos", F.monotonically_increasing_id()))
+    ranged = store_stage(df.repartitionByRange(n, *keys)
+                         .sortWithinPartitions(*keys)
+                         .withColumn("_part", F.spark_partition_id())
+                         .withColumn("_pos", F.monotonically_increasing_id()), "numbered")
     # One row per (task, group): where the group starts in the task and how
     # many of its rows the task holds. At most (groups + tasks) rows.
     spans = (ranged.groupBy("_part", *group_cols)

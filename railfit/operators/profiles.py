@@ -28,7 +28,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railfit.functions.geometry import parse_polygon_wkt, ring_area
-from railfit.operators.joins import lookup_join
 from railfit.session import checkpoint_root
 
 # The standard international train gauges, from the smallest to the largest
@@ -143,8 +142,7 @@ def profile_fits(trains: DataFrame, tracks: DataFrame | None = None,
           & (train_side(F.col("hi")) <= track_side(F.col("hi"))))
     verdict = (pairs.groupBy("t_gauge_name", "k_gauge_name")
                .agg(F.bool_and(ok).alias("ok")))
-    fits = lookup_join(lookup_join(verdict.filter("ok"), te, "t_gauge_name", "inner"),
-                       ke, "k_gauge_name", "inner")
+    fits = verdict.filter("ok").join(te, "t_gauge_name", "inner").join(ke, "k_gauge_name", "inner")
     fits = (fits.filter((F.col("t_ymin") >= F.col("k_ymin")) & (F.col("t_ymax") <= F.col("k_ymax"))
                     & (F.col("t_xmax") <= F.col("k_xmax"))))
     return fits.select(F.col("t_gauge_name").alias("our_train"),
@@ -179,7 +177,7 @@ def best_train_per_track(fits: DataFrame, univ: DataFrame) -> DataFrame:
     Ties go to the smaller name. A track that takes no candidate gets its
     smallest-named fitting train and a NULL universality.
     """
-    ranked = lookup_join(fits, univ, "our_train", "left")
+    ranked = fits.join(univ, "our_train", "left")
     best = F.min(F.struct(F.col("universality").isNull().alias("missing"),
                           F.col("universality"), F.col("our_train")))
     return (ranked.groupBy("the_track").agg(best.alias("b"))
@@ -193,7 +191,7 @@ def passable(segments: DataFrame, fits: DataFrame, train: str,
     tracks = (fits.filter(F.col("our_train") == train)
               .select(F.col("the_track").alias(label_col), F.lit(True).alias("_fits")))
     coords = ["latitude_start", "longitude_start", "latitude_end", "longitude_end"]
-    marked = lookup_join(segments.select(*coords, label_col), tracks, label_col, "left")
+    marked = segments.select(*coords, label_col).join(tracks, label_col, "left")
     return (marked.groupBy(*coords)
             .agg(F.coalesce(F.bool_or(F.col("_fits")), F.lit(False)).alias("passable")))
 

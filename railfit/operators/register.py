@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from railfit.functions.numbers import (is_malformed_decimal, parse_decimal,
                                        parse_int, parse_u16)
-from railfit.operators.joins import lookup_join
 from railfit.operators.profiles import INTERNATIONAL_GAUGES
 
 COORDS = ["latitude_start", "longitude_start", "latitude_end", "longitude_end"]
@@ -113,9 +112,9 @@ def label_segments(gauges: DataFrame, codes: DataFrame, areas: DataFrame) -> Dat
     """
     lookup = codes.select(F.col("gauge_number").alias("gauge"), "gauge_label")
     complete = gauges.dropna(subset=COORDS + ["gauge"])
-    labelled = lookup_join(complete, lookup, "gauge", "inner").dropna(subset=["gauge_label"])
+    labelled = complete.join(lookup, "gauge", "inner").dropna(subset=["gauge_label"])
     area = areas.select(F.col("gauge_name").alias("gauge_label"), "area")
-    return lookup_join(labelled, area, "gauge_label", "left") \
+    return labelled.join(area, "gauge_label", "left") \
         .select(*COORDS, "gauge", "gauge_label", "area")
 
 
@@ -133,8 +132,7 @@ def best_train_per_segment(segments: DataFrame, best_per_track: DataFrame) -> Da
     """
     ranked = best_per_track.filter(F.col("universality").isNotNull()).select(
         F.col("the_track").alias("gauge_label"), "our_train", "universality")
-    joined = lookup_join(segments.select(*COORDS, "gauge_label"), ranked,
-                         "gauge_label", "inner")
+    joined = segments.select(*COORDS, "gauge_label").join(ranked, "gauge_label", "inner")
     best = F.min(F.struct("universality", "our_train"))
     return (joined.groupBy(*COORDS).agg(best.alias("b"))
             .select(*COORDS, F.col("b.our_train").alias("gauge_label"),
@@ -145,7 +143,7 @@ def labels_without_shape(segments: DataFrame, profiles: DataFrame) -> DataFrame:
     """Labels in use with no valid profile shape, with their row counts."""
     counts = segments.groupBy("gauge_label").agg(F.count("*").alias("n"))
     names = profiles.select(F.col("gauge_name").alias("gauge_label"))
-    return lookup_join(counts, names, "gauge_label", "left_anti")
+    return counts.join(names, "gauge_label", "left_anti")
 
 
 def latest_points(points: DataFrame) -> DataFrame:

@@ -19,8 +19,8 @@ walking one label's network in one process:
    its chain; the points are then collected in order per chain.
 
 Each round is a self-join of the element table, written to the shared
-checkpoint folder and read back to cut lineage. ``max_edges`` splits very long trails into
-consecutive pieces, so no output row grows without bound; pieces still use
+checkpoint folder and read back to cut lineage. A trail is one row; a caller may
+set ``max_edges`` to split longer ones into consecutive pieces, which still use
 every edge exactly once.
 """
 
@@ -39,8 +39,6 @@ from railfit.operators.joins import number_within_groups
 from railfit.session import checkpoint_root
 
 COORDS = ["latitude_start", "longitude_start", "latitude_end", "longitude_end"]
-# Longest trail piece, in edges, stored in one row.
-DEFAULT_MAX_EDGES = 100_000
 
 
 class _Scratch:
@@ -150,7 +148,7 @@ def _rank_to_tail(elements: DataFrame, scratch: _Scratch) -> DataFrame:
     return state.select("code", F.col("to").alias("tail"), "dist")
 
 
-def stitch_trails(segments: DataFrame, max_edges: int = DEFAULT_MAX_EDGES) -> DataFrame:
+def stitch_trails(segments: DataFrame, max_edges: int | None = None) -> DataFrame:
     """Chain each label's segments into trails that use every edge once.
 
     ``segments`` has the coordinate quadruple, gauge_label and area_m2 (one
@@ -177,7 +175,8 @@ def stitch_trails(segments: DataFrame, max_edges: int = DEFAULT_MAX_EDGES) -> Da
              .select("gauge_label", "code", "tail", "dist", "value",
                      F.when(F.col("_fwd"), F.col("a")).otherwise(F.col("b")).alias("p"),
                      F.when(F.col("_fwd"), F.col("b")).otherwise(F.col("a")).alias("q"))
-             .withColumn("piece", (F.col("dist") / max_edges).cast("long")))
+             .withColumn("piece", F.lit(0) if max_edges is None
+                         else (F.col("dist") / max_edges).cast("long")))
     trails = steps.groupBy("gauge_label", "tail", "piece").agg(
         F.sort_array(F.collect_list(F.struct((-F.col("dist")).alias("k"), F.col("p").alias("p"))))
         .alias("_starts"),

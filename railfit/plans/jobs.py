@@ -197,6 +197,14 @@ def uk_clearance_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return out.materialize(segments, f"{folder}/segments")
 
 
+def crosswalk_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The distinct route-to-ELR pairs, written as headed CSV and read back."""
+    folder = _folder(spark, "crosswalk", out_dir)
+    path = out.write_csv(clr.build_crosswalk(read_table(spark, tables_dir, "route_crosswalk")),
+                         f"{folder}/elr_to_line_of_route")
+    return out.read_csv(spark, path, "line_of_route string, elr string")
+
+
 def write_regional_tables(lines: DataFrame, path: str) -> str:
     """One headed CSV per region (folder ``region=<name>``), rows in page order."""
     header = lines.groupBy("region").agg(F.first("header").alias("fields")) \
@@ -253,9 +261,8 @@ def trail_map_job(spark: SparkSession, tables_dir: str, out_dir: str | None = No
                   shards: int = 4, tolerance: float = 0.001, resume: bool = True) -> DataFrame:
     """All segments to largest profile per segment, stitched and simplified trails."""
     folder = _folder(spark, "trail_map", out_dir)
-    largest = out.materialize(q.largest_profile(spark, tables_dir), f"{folder}/largest_profile",
-                              reuse=resume)
-    trails = out.materialize(trl.stitch_trails(largest), f"{folder}/trails", reuse=resume)
+    largest = out.resumed(spark, f"{folder}/largest_profile", lambda: q.largest_profile(spark, tables_dir), resume)
+    trails = out.resumed(spark, f"{folder}/trails", lambda: trl.stitch_trails(largest), resume)
     simplified = trl.simplify_trails(trails, tolerance)
     out.write_features(_trail_features(simplified, trails), f"{folder}/features", shards)
     return _read_trail_features(spark, f"{folder}/features")

@@ -6,7 +6,7 @@ is gathered on the driver. Paths may be any Hadoop-supported file system.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +24,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+# Spark trims text at both ends unless told not to.
+_CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def _printable(df: DataFrame) -> DataFrame:
     """Arrays and structs as text; lists print as ``[a, b]``."""
     cols = []
@@ -40,13 +44,13 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
     out = _printable(df)
     if single_file:
         out = out.coalesce(1)
-    out.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    out.write.mode("overwrite").options(**_CSV).csv(path)
     return path
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Read a headed CSV written by ``write_csv`` (or any headed extract)."""
-    return spark.read.schema(schema).option("header", True).option("escape", '"').csv(path)
+    return spark.read.schema(schema).options(**_CSV).csv(path)
 
 
 def materialize(df: DataFrame, path: str, reuse: bool = False) -> DataFrame:
@@ -62,6 +66,13 @@ def materialize(df: DataFrame, path: str, reuse: bool = False) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def resumed(spark: SparkSession, path: str, build: Callable[[], DataFrame], reuse: bool = True) -> DataFrame:
+    """The finished stage at ``path``, or that of ``build()``, which is called only if needed."""
+    if not (reuse and path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")):
+        return materialize(build(), path)
+    return spark.read.parquet(path)
+
+
 def store_stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a fresh folder under the shared root and read it back.
 

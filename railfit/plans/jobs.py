@@ -230,6 +230,15 @@ def hex_layer_job(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     return out.read_csv(spark, path, "index string, value double, gauges string")
 
 
+def hex_speed_layer(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                    topic: str = "speeds", run_date: str | None = None, resolution: int = 5) -> DataFrame:
+    """The highest permitted speed per hex cell, written as a dated map layer."""
+    folder = _folder(spark, "hex_speed", out_dir)
+    speeds = net.hex_speeds(q.max_speed(spark, tables_dir), resolution)
+    path = out.write_hex_layer(speeds, folder, topic, run_date or _date.today().isoformat())
+    return out.read_csv(spark, path, "index string, value double").withColumnRenamed("index", "cell")
+
+
 def _trail_features(simplified: DataFrame, trails: DataFrame) -> DataFrame:
     joined = simplified.join(trails.select("gauge_label", "trail_id", "value", "weight"),
                              ["gauge_label", "trail_id"])

@@ -10,6 +10,7 @@ from railfit.functions.numbers import parse_u16
 from railfit.operators.clearance import tsv_fields
 from railfit.operators.graph import platform_heights, platform_rejects
 from railfit.operators.joins import number_within_groups
+from railfit.operators.network import hex_speeds
 from railfit.plans import jobs, queries
 from railfit.session import run_folder
 from railfit.sinks.files import read_csv, resumed, write_csv
@@ -88,3 +89,9 @@ def test_changed_shapes_change_the_result(spark):
 
     first, second = areas(1000), areas(1500)
     assert first[1] == 3_000_000 and second[1] == 4_500_000
+
+
+def test_speed_layer_takes_the_highest_speed_of_a_cell(spark):
+    rows = [(50.1, 5.5, 80), (50.1, 5.5, 120), (50.1, 5.5, None), (44.0, 1.0, 60), (60.0, 20.0, None)]
+    speeds = spark.createDataFrame(rows, "latitude_start double, longitude_start double, speed int")
+    assert sorted(r.value for r in hex_speeds(speeds).collect()) == [60.0, 120.0]

@@ -13,10 +13,10 @@ groups each slice needs.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railfit.functions.geometry import parse_point_wkt
@@ -236,6 +236,29 @@ def class_table(best_per_track: DataFrame,
             .filter(F.col("_rank") > 0))
 
 
+# National gauge labels and the international class that a network's own rules give them.
+LABEL_CLASSES = {
+    "GC": ("PTc", "SEc", "GEC16", "GC"),
+    "GB2": ("NL2", "GB2", "FIN1"),
+    "GB1": ("PTb+", "GB1"),
+    "G2": ("G2", "NL1", "BE3", "DE3", "SEa"),
+    "GB": ("GB", "GEB16", "PTb", "BE2", "EBV1", "EBV2"),
+    "GA": ("GEA16", "GA", "DE2", "BE1"),
+    "G1": ("FR-3.3", "G1", "GHE16"),
+}
+
+
+def given_classes(spark: SparkSession, pairs: Iterable[tuple[str, str]],
+                  ranked_classes: Sequence[str] = INTERNATIONAL_GAUGES) -> DataFrame:
+    """A class table from (label, class) pairs; of several classes of a label the highest counts."""
+    ranks = {name: rank for rank, name in enumerate(ranked_classes, 1)}
+    best = {}
+    for label, name in pairs:
+        best[label] = max(best.get(label, (0, "")), (ranks[name], name))
+    return spark.createDataFrame([(label, name, rank) for label, (rank, name) in best.items()],
+                                 "gpLabel string, _class string, _rank int")
+
+
 def best_class(lowest: DataFrame, classes: DataFrame,
                keys: Sequence[str] = tuple(COORDS)) -> DataFrame:
     """Per key, the highest-ranked international class among its labels.
@@ -512,28 +535,61 @@ def graph_class_by_latitude(triples: DataFrame, classes: DataFrame,
                       F.col("b._rank").alias("val"), F.col("b._class").alias("gpLabel"))
 
 
+def _segments_per_section(triples: DataFrame, v: Vocabulary) -> DataFrame:
+    """gp, gpLabel, n: how many ``segment_lowest_code`` rows each section gives.
+
+    A section gives one row per (distinct start point, distinct end point) pair.
+    """
+    pts = (_section_points(triples, v).groupBy("sol").agg(
+        F.count_if(F.col("role") == "start").alias("_ns"), F.count_if(F.col("role") == "end").alias("_ne")))
+    return (_section_lowest(triples, v).join(pts, "sol")
+            .select(F.col("m.gp_code").alias("gp"), F.col("m.gpLabel").alias("gpLabel"),
+                    (F.col("_ns") * F.col("_ne")).alias("n"))
+            .filter("n > 0"))
+
+
 def graph_gauge_frequency(triples: DataFrame, v: Vocabulary = VOCAB) -> DataFrame:
     """Rows of ``segment_lowest_code`` per lowest code, counted without building them.
 
-    A section gives one row per (distinct start point, distinct end point)
-    pair, so it adds (start points x end points) to its lowest code's count.
     Equals ``gauge_frequency(segment_lowest_code(triples))``.
     """
-    pts = (endpoint_bindings(triples, v)
-           .select("sol", "role", parse_point_wkt(F.col("wkt")).alias("p"))
-           .filter(F.col("p").isNotNull()).distinct()
-           .groupBy("sol").agg(
-               F.count_if(F.col("role") == "start").alias("_ns"),
-               F.count_if(F.col("role") == "end").alias("_ne")))
-    rows = (_section_lowest(triples, v).join(pts, "sol")
-            .select(F.col("m.gp_code").alias("gp"), F.col("m.gpLabel").alias("gpLabel"),
-                    (F.col("_ns") * F.col("_ne")).alias("_n"))
-            .filter(F.col("_n") > 0))
-    return (rows.groupBy("gp").agg(F.min("gpLabel").alias("gpLabel"),
-                                   F.sum("_n").cast("long").alias("n"))
+    return (_segments_per_section(triples, v).groupBy("gp")
+            .agg(F.min("gpLabel").alias("gpLabel"), F.sum("n").cast("long").alias("n"))
             .orderBy(F.desc("n"), "gp"))
 
 
+def labels_without_class(triples: DataFrame, classes: DataFrame, v: Vocabulary = VOCAB) -> DataFrame:
+    """gpLabel, n: labels of ``segment_lowest_code`` that ``classes`` lacks, with their rows there."""
+    return (_segments_per_section(triples, v).filter(F.col("gpLabel").isNotNull())
+            .groupBy("gpLabel").agg(F.sum("n").cast("long").alias("n"))
+            .join(classes.select("gpLabel"), "gpLabel", "left_anti"))
+
+
+def missing_sections(triples: DataFrame, v: Vocabulary = VOCAB) -> DataFrame:
+    """Sections of line without a row in ``decode_graph_segments``, and why.
+
+    no_start, no_end: no geometry text is reached from that end. no_gauge: no track
+    has a gauging profile. undecodable: all is there, but an end or every code can't
+    be decoded. Stations are reduced to one flag each before sections look them up.
+    """
+    point = parse_point_wkt(F.col("_wkt"))
+    stations = (_endpoint_geometry(triples, v).groupBy("_canon")
+                .agg(F.bool_or(point["x"].isNotNull() & point["y"].isNotNull()).alias("_ok")))
+
+    def end(predicate: str, name: str) -> DataFrame:
+        return (_slice(triples, predicate, "sol", "_canon").join(stations, "_canon")
+                .groupBy("sol").agg(F.bool_or("_ok").alias(name)))
+
+    gauges = (_slice(triples, v.track, "sol", "track").join(_slice(triples, v.gauging, "track", "gp"), "track")
+              .groupBy("sol").agg(F.bool_or(_gp_code(F.col("gp")).isNotNull()).alias("_gauge")))
+    found = (_instances(triples, v.section_class, "sol", v).join(end(v.op_start, "_start"), "sol", "left")
+             .join(end(v.op_end, "_end"), "sol", "left").join(gauges, "sol", "left"))
+    parts = {"no_start": F.col("_start"), "no_end": F.col("_end"), "no_gauge": F.col("_gauge")}
+    lost = found.filter(~F.coalesce(F.col("_start") & F.col("_end") & F.col("_gauge"), F.lit(False)))
+    complete = F.col("_start").isNotNull() & F.col("_end").isNotNull() & F.col("_gauge").isNotNull()
+    return lost.select("sol", *[c.isNull().alias(name) for name, c in parts.items()], complete.alias("undecodable"))
+
+
 # DuckDB SQL for the graph extracts, over the de-duplicated graph.
 _GRAPH_CTES = r"""
 WITH t AS (SELECT DISTINCT s, p, o, lang FROM kg_triples),

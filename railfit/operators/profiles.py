@@ -77,7 +77,7 @@ def profile_areas(profiles: DataFrame) -> DataFrame:
             .orderBy(F.desc("area"), "gauge_name"))
 
 
-def _chain_edges(profiles: DataFrame) -> DataFrame:
+def chain_edges(profiles: DataFrame) -> DataFrame:
     """Non-horizontal chain edges (x1, y1) -> (x2, y2) with y2 > y1."""
     n = F.size("ring")
     pairs = F.arrays_zip(F.slice("ring", 1, n - 2).alias("a"),
@@ -89,7 +89,7 @@ def _chain_edges(profiles: DataFrame) -> DataFrame:
             .filter(F.col("y2") > F.col("y1")))
 
 
-def _extent(profiles: DataFrame) -> DataFrame:
+def profile_extent(profiles: DataFrame) -> DataFrame:
     """Height range and widest point of each profile."""
     return profiles.select(
         "gauge_name",
@@ -109,7 +109,7 @@ def profile_fits(trains: DataFrame, tracks: DataFrame | None = None,
     tracks = trains if tracks is None else tracks
 
     def banded(profiles: DataFrame, p: str) -> DataFrame:
-        e = _chain_edges(profiles)
+        e = chain_edges(profiles)
         band = F.explode(F.sequence(F.floor(F.col("y1") / band_mm).cast("long"),
                                     F.floor(F.col("y2") / band_mm).cast("long")))
         return e.select(*[F.col(c).alias(f"{p}{c}") for c in e.columns],
@@ -119,9 +119,9 @@ def profile_fits(trains: DataFrame, tracks: DataFrame | None = None,
     k = banded(tracks, "k_")
     # The train's height range must lie inside the track's (and, as a cheap
     # necessary condition, it is no wider).
-    te = _extent(trains).select(*[F.col(c).alias(f"t_{c}") for c in
+    te = profile_extent(trains).select(*[F.col(c).alias(f"t_{c}") for c in
                                   ("gauge_name", "ymin", "ymax", "xmax")])
-    ke = _extent(tracks).select(*[F.col(c).alias(f"k_{c}") for c in
+    ke = profile_extent(tracks).select(*[F.col(c).alias(f"k_{c}") for c in
                                   ("gauge_name", "ymin", "ymax", "xmax")])
     pairs = t.join(k, "band")
     lo = F.greatest("t_y1", "k_y1")

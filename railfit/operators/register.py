@@ -146,6 +146,35 @@ def labels_without_shape(segments: DataFrame, profiles: DataFrame) -> DataFrame:
     return counts.join(names, "gauge_label", "left_anti")
 
 
+def register_coverage(sections: DataFrame, points: DataFrame, codes: DataFrame,
+                      best_per_track: DataFrame) -> DataFrame:
+    """Per dump, how many sections survive each step on the way to the map.
+
+    A section counts once, however many points or gauges it meets: points only say
+    whether an end can be located, and labels are looked up once per distinct list of
+    gauges, after sections with the same dump and list are counted together.
+    """
+    known = (points.filter(F.col("op_id").isNotNull()).dropna(subset=["latitude", "longitude"])
+             .select("source_file", "op_id", F.lit(True).alias("found")).distinct())
+    rows = sections.select("source_file", "op_start", "op_end", "gauges")
+    for end in ("op_start", "op_end"):
+        rows = rows.join(known.withColumnsRenamed({"op_id": end, "found": f"has_{end}"}), ["source_file", end], "left")
+    groups = rows.groupBy("source_file", "gauges").agg(
+        F.count("*").alias("sections"), F.count_if(F.col("has_op_start") & F.col("has_op_end")).alias("located"))
+    ranked = (best_per_track.filter(F.col("universality").isNotNull())
+              .select(F.col("the_track").alias("gauge_label"), F.lit(True).alias("ranked")).distinct())
+    labels = (codes.dropna(subset=["gauge_number", "gauge_label"]).join(ranked, "gauge_label", "left")
+              .groupBy(F.col("gauge_number").alias("gauge"))
+              .agg(F.coalesce(F.bool_or("ranked"), F.lit(False)).alias("ranked")))
+    lists = (rows.select("gauges").distinct().select("gauges", F.explode("gauges").alias("gauge"))
+             .join(labels, "gauge").groupBy("gauges").agg(F.bool_or("ranked").alias("ranked")))
+    count = lambda when: F.sum(F.when(when, F.col("located")).otherwise(0)).cast("long")
+    return (groups.join(lists, "gauges", "left").groupBy("source_file").agg(
+        F.sum("sections").cast("long").alias("sections"), F.sum("located").cast("long").alias("located"),
+        count(F.exists("gauges", lambda g: g.isNotNull())).alias("gauged"),
+        count(F.col("ranked").isNotNull()).alias("labelled"), count(F.col("ranked")).alias("mapped")))
+
+
 def latest_points(points: DataFrame) -> DataFrame:
     """Keep, per (source_file, op_id), the rows of the latest publication.
 

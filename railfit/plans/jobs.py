@@ -9,12 +9,15 @@ already finished.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date as _date
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railfit.operators import clearance as clr
+from railfit.operators import clashes
 from railfit.operators import graph as gr
 from railfit.operators import network as net
 from railfit.operators import profiles as prof
@@ -23,6 +26,7 @@ from railfit.operators import trails as trl
 from railfit.plans import queries as q
 from railfit.session import run_folder
 from railfit.sinks import files as out
+from railfit.sources.dump_documents import document_points, document_sections, dump_records
 from railfit.sources.tables import read_table
 
 # Topic (output folder) of each platform layer: (measure, resolution) -> topic.
@@ -35,6 +39,43 @@ def _folder(spark: SparkSession, name: str, out_dir: str | None) -> str:
     return (out_dir or run_folder(spark, name)).rstrip("/")
 
 
+# ------------------------------------------- rows with a rejects file beside them
+
+def _beside(rejects: dict[str, DataFrame], rows: DataFrame, folder: str) -> DataFrame:
+    """``rows``, after each kind of rejects was written to ``<folder>/<kind>``."""
+    for kind, rejected in rejects.items():
+        rejected.write.mode("overwrite").parquet(f"{folder}/{kind}")
+    return rows
+
+
+def parse_op_points(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed register points; raw rows with malformed coordinates go to ``rejected_points``."""
+    raw = read_table(spark, tables_dir, "op_points")
+    return _beside({"rejected_points": reg.point_rejects(raw)}, reg.parse_points(raw),
+                   _folder(spark, "parse_op_points", out_dir))
+
+
+def profile_rings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Parsed outlines of both catalogues; the invalid ones also go to ``rejected_outlines``."""
+    rings = q.profile_rings(spark, tables_dir)
+    return _beside({"rejected_outlines": rings.filter(~F.col("valid"))}, rings,
+                   _folder(spark, "profile_rings", out_dir))
+
+
+def decode_graph_segments(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Decoded graph segments; what can't be decoded goes to ``rejected_endpoints`` and ``rejected_codes``."""
+    triples = read_table(spark, tables_dir, "kg_triples")
+    return _beside({"rejected_endpoints": gr.endpoint_rejects(triples), "rejected_codes": gr.code_rejects(triples)},
+                   gr.decode_graph_segments(triples), _folder(spark, "decode_graph_segments", out_dir))
+
+
+def platform_heights(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Platform height values; platforms that can't be decoded go to ``rejected_platforms``."""
+    platforms = q.extract_platforms(spark, tables_dir)
+    return _beside({"rejected_platforms": gr.platform_rejects(platforms)}, gr.platform_heights(platforms),
+                   _folder(spark, "platform_heights", out_dir))
+
+
 # ---------------------------------------------------------------- profiles
 
 def _polygon_features(profiles: DataFrame) -> DataFrame:
@@ -82,26 +123,56 @@ def profile_compatibility_job(spark: SparkSession, tables_dir: str,
                         "our_train string, the_track string, universality bigint")
 
 
+def fit_clash_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                  catalogue: str = "upper", names: Iterable[str] | None = None) -> DataFrame:
+    """Where and by how much profiles exceed those they don't fit; writes the outlines for drawing."""
+    folder = _folder(spark, "fit_clashes", out_dir)
+    chosen = prof.valid_profiles(read_table(spark, tables_dir, "gauge_shapes"), catalogue)
+    if names is not None:
+        chosen = chosen.filter(F.col("gauge_name").isin(list(names)))
+    out.write_features(_polygon_features(chosen), f"{folder}/polygons", collection=False)
+    return out.materialize(clashes.profile_clashes(chosen, prof.profile_fits(chosen)), f"{folder}/clashes")
+
+
 # ---------------------------------------------------------------- register
 
 def register_map_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                      resume: bool = True) -> DataFrame:
     """Dumps to the best international train per segment, with stored stages."""
-    folder = _folder(spark, "register_map", out_dir)
-    raw_points = read_table(spark, tables_dir, "op_points")
-    raw_sections = read_table(spark, tables_dir, "line_sections")
-    if not (resume and out.path_exists(spark, f"{folder}/label_segments/_SUCCESS")):
+    return _map_register(spark, read_table(spark, tables_dir, "op_points"),
+                         read_table(spark, tables_dir, "line_sections"), tables_dir,
+                         _folder(spark, "register_map", out_dir), resume)
+
+
+def dump_map_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                 resume: bool = True) -> DataFrame:
+    """XML dump documents to the best international train per segment, with stored stages.
+
+    Documents that aren't well-formed are listed in ``quarantine/documents``.
+    """
+    folder = _folder(spark, "dump_map", out_dir)
+    records = out.resumed(spark, f"{folder}/records",
+                          lambda: dump_records(read_table(spark, tables_dir, "register_dumps")), resume)
+    out.resumed(spark, f"{folder}/quarantine/documents",
+                lambda: records.filter("kind = 'malformed'").select("source_file"), resume)
+    return _map_register(spark, document_points(records), document_sections(records), tables_dir, folder, resume)
+
+
+def _map_register(spark: SparkSession, raw_points: DataFrame, raw_sections: DataFrame, tables_dir: str,
+                  folder: str, resume: bool) -> DataFrame:
+    """Best train per segment of raw register rows; stages and rejects go to ``folder``."""
+    catalogue = cache(lambda: prof.build_catalogue(read_table(spark, tables_dir, "gauge_shapes")))
+
+    def label():
         reg.point_rejects(raw_points).write.mode("overwrite").parquet(f"{folder}/quarantine/points")
-        reg.gauge_rejects(raw_sections).write.mode("overwrite") \
-            .parquet(f"{folder}/quarantine/sections")
-    cat = prof.build_catalogue(read_table(spark, tables_dir, "gauge_shapes"))
-    located = reg.locate_sections(reg.parse_sections(raw_sections), reg.parse_points(raw_points))
-    labelled = out.materialize(
-        reg.label_segments(reg.section_gauges(located),
-                           read_table(spark, tables_dir, "gauge_codes"), cat.areas),
-        f"{folder}/label_segments", reuse=resume)
-    return out.materialize(reg.best_train_per_segment(labelled, cat.best_per_track),
-                           f"{folder}/best_train_per_segment", reuse=resume)
+        reg.gauge_rejects(raw_sections).write.mode("overwrite").parquet(f"{folder}/quarantine/sections")
+        located = reg.locate_sections(reg.parse_sections(raw_sections), reg.parse_points(raw_points))
+        return reg.label_segments(reg.section_gauges(located), read_table(spark, tables_dir, "gauge_codes"),
+                                  catalogue().areas)
+
+    labelled = out.resumed(spark, f"{folder}/label_segments", label, resume)
+    return out.resumed(spark, f"{folder}/best_train_per_segment",
+                       lambda: reg.best_train_per_segment(labelled, catalogue().best_per_track), resume)
 
 
 def register_upsert(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
@@ -154,6 +225,25 @@ def graph_gauge_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return lowest
 
 
+def class_table_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                    classes: Iterable[tuple[str, str]] | None = None) -> DataFrame:
+    """Each graph segment's class by a hand-made table, next to the one computed from profiles.
+
+    ``classes`` holds (label, class) pairs. Labels in use that it lacks are written to
+    ``labels_without_class`` with their number of segments.
+    """
+    folder = _folder(spark, "class_table", out_dir)
+    triples = read_table(spark, tables_dir, "kg_triples")
+    if classes is None:
+        classes = [(label, name) for name, labels in gr.LABEL_CLASSES.items() for label in labels]
+    given = gr.given_classes(spark, classes)
+    out.write_csv(gr.labels_without_class(triples, given), f"{folder}/labels_without_class")
+    computed = q.best_class(spark, tables_dir).select(*gr.COORDS, F.col("gpLabel").alias("computed_class"))
+    both = (gr.graph_best_class(triples, given).select(*gr.COORDS, F.col("gpLabel").alias("given_class"))
+            .join(computed, gr.COORDS, "full"))
+    return out.materialize(both.select(*gr.COORDS, "given_class", "computed_class"), f"{folder}/classes")
+
+
 def graph_speed_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Graph to the highest permitted speed per segment."""
     folder = _folder(spark, "graph_speeds", out_dir)
@@ -239,6 +329,13 @@ def hex_speed_layer(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return out.read_csv(spark, path, "index string, value double").withColumnRenamed("index", "cell")
 
 
+def train_reach_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                    trains: Iterable[str] = prof.INTERNATIONAL_GAUGES) -> DataFrame:
+    """The connected areas that each train can reach within clearance, written as a table."""
+    return out.materialize(q.train_reach(spark, tables_dir, trains),
+                           f"{_folder(spark, 'train_reach', out_dir)}/areas")
+
+
 def _trail_features(simplified: DataFrame, trails: DataFrame) -> DataFrame:
     joined = simplified.join(trails.select("gauge_label", "trail_id", "value", "weight"),
                              ["gauge_label", "trail_id"])

@@ -130,6 +130,12 @@ def register_latest_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reg.latest_points(parse_op_points(spark, tables_dir))
 
 
+def register_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per dump, how many sections of line are located, gauged, labelled and mapped."""
+    return reg.register_coverage(parse_line_sections(spark, tables_dir), parse_op_points(spark, tables_dir),
+                                 read_table(spark, tables_dir, "gauge_codes"),
+                                 _catalogue(spark, tables_dir).best_per_track)
+
 
 # ------------------------------------------------------------------- graph
 
@@ -157,6 +163,11 @@ def decode_graph_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gr.decode_graph_segments(_triples(spark, tables_dir))
 
 
+def graph_missing_sections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sections of line that the graph's gauge extract loses, with the reason."""
+    return gr.missing_sections(_triples(spark, tables_dir))
+
+
 def label_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct gauge code and English label pairs of the graph."""
     return gr.graph_label_dictionary(_triples(spark, tables_dir))
@@ -270,6 +281,12 @@ def union_networks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _union(spark, tables_dir, _catalogue(spark, tables_dir))
 
 
+def train_reach(spark: SparkSession, tables_dir: str, trains=prof.INTERNATIONAL_GAUGES) -> DataFrame:
+    """Per train, every point of the network it can use and the connected area around it."""
+    cat = _catalogue(spark, tables_dir)
+    return net.train_reach(_union(spark, tables_dir, cat), cat.fits, trains)
+
+
 def _union(spark: SparkSession, tables_dir: str, cat: prof.Catalogue) -> DataFrame:
     return net.union_networks(_label_segments(spark, tables_dir, cat),
                               links_to_segments(spark, tables_dir), cat.areas)

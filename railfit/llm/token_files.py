@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from railfit.llm import simple8b
-from railfit.llm.word_cache import WordCache
+from railfit.llm.word_cache import LONGEST, WordCache
 
 ROW_TOKENS = 1 << 16  # ids in a row, unless its one document is longer
 
@@ -52,6 +52,8 @@ class _Words:
     @staticmethod
     def split(word: bytes) -> list[str]:
         """Parts of a word that may be encoded apart."""
+        if word.isalpha():  # ASCII letters alone
+            return [word.decode().lower()]
         text = word.decode()
         found = None if "<|" in text else _PARTS.fullmatch(text)
         if not found:
@@ -65,15 +67,18 @@ class _Words:
 
     def learn(self, words: list[bytes]) -> None:
         """Encode the new words among ``words``, many at a time."""
-        parts = {part for word in set(words) if word not in self.words for part in self.split(word)}
-        new = [part for part in parts if part not in self.parts and part.isalpha()]
-        for at in range(0, len(new), 256):
-            some = new[at:at + 256]
+        new = {word: self.split(word) for word in set(words) if word not in self.words and len(word) <= LONGEST}
+        parts = list({part for own in new.values() for part in own if part not in self.parts and part.isalpha()})
+        for at in range(0, len(parts), 256):
+            some = parts[at:at + 256]
             ids = self._encode([" ".join(some)])[0]
             ends = np.flatnonzero(self.ends_word[ids]) + 1
             if len(ends) == len(some):  # one token ends each word
-                for part, own in zip(some, np.split(ids, ends[:-1])):
-                    self.parts.keep(part, own.tobytes())
+                data, bounds = ids.tobytes(), (ends * ids.itemsize).tolist()
+                for part, start, end in zip(some, [0, *bounds], bounds):
+                    self.parts.keep(part, data[start:end])
+        for word, own in new.items():
+            self.words.keep(word, b"".join(map(self.parts.__getitem__, own)))
 
 
 @lru_cache(maxsize=2)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 CACHE_WORDS = 1_000_000
-_LONGEST = 64
+LONGEST = 64
 
 
 class WordCache(dict):
@@ -27,7 +27,7 @@ class WordCache(dict):
 
     def keep(self, word: bytes | str, ids: bytes) -> None:
         """Remember the ids of a word."""
-        if len(word) <= _LONGEST:
+        if len(word) <= LONGEST:
             if len(self) >= self.limit:
                 self.clear()
             self[word] = ids

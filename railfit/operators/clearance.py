@@ -137,24 +137,26 @@ def identify_links(links: DataFrame) -> DataFrame:
         .select("elr", "link_no", "link_wkt")
 
 
-def reproject_links(identified: DataFrame) -> DataFrame:
-    """Vertices from national grid metres to WGS84 (x = lon, y = lat)."""
-    return identified.select("elr", "link_no",
-                             grid_to_wgs84_line(parse_linestring_wkt(F.col("link_wkt"))).alias("line"))
+def reproject_links(links: DataFrame) -> DataFrame:
+    """Vertices from national grid metres to WGS84 (x = lon, y = lat), as ``line``."""
+    line = grid_to_wgs84_line(parse_linestring_wkt(F.col("link_wkt")))
+    return links.withColumn("line", line).drop("link_wkt")
 
 
-def attach_links(lines: DataFrame, rollup: DataFrame) -> DataFrame:
-    """Give every line its ELR's flags; lines without a rollup row drop."""
-    return lines.join(rollup, "elr", "inner") \
-        .select("elr", "link_no", "line", *FLAG_COLUMNS)
+def attach_links(links: DataFrame, rollup: DataFrame) -> DataFrame:
+    """Give every centre line its ELR's flags; lines without a rollup row drop.
+
+    Attach before reprojecting, so that only lines that stay are reprojected.
+    """
+    return links.join(rollup, "elr", "inner").select(*links.columns, *FLAG_COLUMNS)
 
 
-def links_to_segments(attached: DataFrame) -> DataFrame:
+def links_to_segments(attached: DataFrame, keys: Sequence[str] = ("elr", "link_no")) -> DataFrame:
     """One row per consecutive vertex pair and cleared class of each line."""
-    pairs = attached.select("elr", "link_no", flag_labels().alias("_labels"),
-                            F.posexplode(step_pairs(F.col("line"))).alias("_i", "_p"))
+    labelled = attached.select(*keys, "line", flag_labels().alias("_labels")).filter(F.size("_labels") > 0)
+    pairs = labelled.select(*keys, "_labels", F.posexplode(step_pairs(F.col("line"))).alias("_i", "_p"))
     return pairs.select(
-        "elr", "link_no", (F.col("_i") + 1).cast("int").alias("vertex"),
+        *keys, (F.col("_i") + 1).cast("int").alias("vertex"),
         F.explode("_labels").alias("gauge_label"),
         F.col("_p.a.y").alias("latitude_start"), F.col("_p.a.x").alias("longitude_start"),
         F.col("_p.b.y").alias("latitude_end"), F.col("_p.b.x").alias("longitude_end"))

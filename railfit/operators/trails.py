@@ -243,7 +243,7 @@ def simplify_trails(trails: DataFrame, tolerance: float = 0.001,
     """Thin each trail: radial-distance pass, then Douglas-Peucker.
 
     The per-line recursion runs in an Arrow-batched pandas UDF that returns
-    the kept vertex positions; Spark then picks those vertices.
+    the kept vertex positions; Spark then picks those vertices. Other columns stay.
     """
     @F.pandas_udf(T.ArrayType(T.IntegerType()))
     def kept(xs: pd.Series, ys: pd.Series) -> pd.Series:
@@ -251,7 +251,5 @@ def simplify_trails(trails: DataFrame, tolerance: float = 0.001,
                                             tolerance, radial) for x, y in zip(xs, ys)])
 
     idx = kept(F.transform("line", lambda p: p["x"]), F.transform("line", lambda p: p["y"]))
-    return trails.withColumn("_idx", idx).select(
-        "gauge_label", "trail_id",
-        F.transform("_idx", lambda i: F.element_at("line", i)).cast(T.ArrayType(POINT_TYPE))
-        .alias("line"))
+    points = F.transform("_idx", lambda i: F.element_at("line", i)).cast(T.ArrayType(POINT_TYPE))
+    return trails.withColumn("_idx", idx).withColumn("line", points).drop("_idx")

@@ -282,8 +282,8 @@ def uk_clearance_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
                                 f"{folder}/crosswalk_stage")
     out.write_csv(crosswalk, f"{folder}/elr_to_line_of_route", single_file=True)
     rollup = clr.clearance_rollup(clr.clearance_table(lines), crosswalk)
-    links = clr.reproject_links(clr.identify_links(read_table(spark, tables_dir, "track_links")))
-    segments = clr.links_to_segments(clr.attach_links(links, rollup))
+    links = clr.attach_links(clr.identify_links(read_table(spark, tables_dir, "track_links")), rollup)
+    segments = clr.links_to_segments(clr.reproject_links(links))
     return out.materialize(segments, f"{folder}/segments")
 
 
@@ -336,11 +336,9 @@ def train_reach_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
                            f"{_folder(spark, 'train_reach', out_dir)}/areas")
 
 
-def _trail_features(simplified: DataFrame, trails: DataFrame) -> DataFrame:
-    joined = simplified.join(trails.select("gauge_label", "trail_id", "value", "weight"),
-                             ["gauge_label", "trail_id"])
+def _trail_features(simplified: DataFrame) -> DataFrame:
     coords = F.transform("line", lambda p: F.array(p["x"], p["y"]))
-    return joined.select(out.feature_json(
+    return simplified.select(out.feature_json(
         {"gauge_label": F.col("gauge_label"), "value": F.col("value"), "weight": F.col("weight")},
         "LineString", coords).alias("feature"))
 
@@ -359,7 +357,7 @@ def export_trails(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     folder = _folder(spark, "export_trails", out_dir)
     trails = out.materialize(q.stitch_trails(spark, tables_dir), f"{folder}/trails")
     simplified = trl.simplify_trails(trails, tolerance)
-    out.write_features(_trail_features(simplified, trails), f"{folder}/features", shards)
+    out.write_features(_trail_features(simplified), f"{folder}/features", shards)
     return _read_trail_features(spark, f"{folder}/features")
 
 
@@ -370,5 +368,5 @@ def trail_map_job(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     largest = out.resumed(spark, f"{folder}/largest_profile", lambda: q.largest_profile(spark, tables_dir), resume)
     trails = out.resumed(spark, f"{folder}/trails", lambda: trl.stitch_trails(largest), resume)
     simplified = trl.simplify_trails(trails, tolerance)
-    out.write_features(_trail_features(simplified, trails), f"{folder}/features", shards)
+    out.write_features(_trail_features(simplified), f"{folder}/features", shards)
     return _read_trail_features(spark, f"{folder}/features")

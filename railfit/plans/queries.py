@@ -266,7 +266,8 @@ def reproject_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def attach_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Centre lines with their ELR's clearance flags."""
-    return clr.attach_links(reproject_links(spark, tables_dir), clearance_rollup(spark, tables_dir))
+    flagged = clr.attach_links(identify_links(spark, tables_dir), clearance_rollup(spark, tables_dir))
+    return clr.reproject_links(flagged).select("elr", "link_no", "line", *clr.FLAG_COLUMNS)
 
 
 def links_to_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -288,8 +289,10 @@ def train_reach(spark: SparkSession, tables_dir: str, trains=prof.INTERNATIONAL_
 
 
 def _union(spark: SparkSession, tables_dir: str, cat: prof.Catalogue) -> DataFrame:
+    links = read_table(spark, tables_dir, "track_links").filter("link_wkt is not null")
+    flagged = clr.reproject_links(clr.attach_links(links, clearance_rollup(spark, tables_dir)))
     return net.union_networks(_label_segments(spark, tables_dir, cat),
-                              links_to_segments(spark, tables_dir), cat.areas)
+                              clr.links_to_segments(flagged, keys=["elr"]), cat.areas)
 
 
 def largest_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -324,7 +327,8 @@ def trail_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
 def simplify_trails(spark: SparkSession, tables_dir: str, tolerance: float = 0.001,
                     radial: bool = True) -> DataFrame:
     """Trails thinned by a radial pass and Douglas-Peucker."""
-    return trl.simplify_trails(stitch_trails(spark, tables_dir), tolerance, radial)
+    return trl.simplify_trails(stitch_trails(spark, tables_dir), tolerance, radial) \
+        .select("gauge_label", "trail_id", "line")
 
 __all__ = [name for name, value in list(globals().items())
            if callable(value) and not name.startswith("_")

@@ -49,10 +49,10 @@ def test_national_grid_worked_example(spark):
     assert abs(p.y - (52 + 39 / 60 + 27.2531 / 3600)) < 1e-6
     assert abs(p.x - (1 + 43 / 60 + 4.5177 / 3600)) < 1e-6
     w = df.select(grid_to_wgs84_line(F.col("line"))).first()[0][0]
-    # the datum shift moves points in East Anglia by roughly 100 m
-    dy = (w.y - p.y) * 111_000
-    dx = (w.x - p.x) * 111_000 * math.cos(math.radians(52.66))
-    assert 50 < math.hypot(dx, dy) < 200
+    # The same point on WGS84 is 52 39' 28.72" N, 1 42' 57.79" E.
+    dy = (w.y - (52 + 39 / 60 + 28.72 / 3600)) * 111_000
+    dx = (w.x - (1 + 42 / 60 + 57.79 / 3600)) * 111_000 * math.cos(math.radians(52.66))
+    assert math.hypot(dx, dy) < 5
 
 
 def test_hex_cells_share_area_and_nearest_centre(spark):

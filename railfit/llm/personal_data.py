@@ -84,7 +84,10 @@ GENERATORS = {
     "phone": (re.compile(r"(?<![\w.])\(?[0-9](?:[ ()./-]{0,2}[0-9]){6,14}(?![\w-])"), _DIGIT),
     "account": (re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,4})?\b"
                            r"|\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b"), _DIGIT),
-    "secret": (re.compile(r"[\w+/-]{16,200}={0,2}(?!\w)"), re.compile(r"[0-9][\w+/-]*[A-Za-z]|[A-Za-z][\w+/-]*[0-9]")),
+    # Whole tokens of any length, and signed ones with all their parts. Starting only where a token starts takes
+    # linear time.
+    "secret": (re.compile(r"(?<![\w+/-])(?:eyJ[\w-]++(?:\.[\w-]++){2,4}|[\w+/-]{16,}+={0,2})(?!\w)"),
+               re.compile(r"(?<![\w+/-])(?=[\w+/-]*?[0-9])(?=[\w+/-]*?[A-Za-z])")),
 }
 
 # Words whose presence just before a span speaks for or against a kind.
@@ -130,6 +133,7 @@ def labelled_examples(n: int, seed: int = 7) -> list[tuple[str, int, int, str, b
     num = lambda k: "".join(rng.choice("0123456789") for _ in range(k))
     word = lambda: "".join(rng.choice("aeioubcdlmnrst") for _ in range(rng.randrange(2, 9)))
     hexa = lambda k: "".join(rng.choice("0123456789abcdef") for _ in range(k))
+    code = lambda *k: "".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_", k=rng.choice(k)))
     made = {
         "email": lambda: f"{word()}{rng.choice([' at ', ' [at] ', '(at)'])}{word()}{rng.choice([' dot ', ' [dot] '])}"
                          + rng.choice(["com", "org", "net", "de"]),
@@ -139,7 +143,8 @@ def labelled_examples(n: int, seed: int = 7) -> list[tuple[str, int, int, str, b
                                      f"0{num(3)} {num(3)} {num(4)}"]),
         "account": lambda: rng.choice([f"DE{num(2)} " + " ".join(num(4) for _ in range(4)) + " " + num(2),
                                        f"{num(3)}-{num(2)}-{num(4)}"]),
-        "secret": lambda: rng.choice([hexa(rng.choice([32, 40])), "sk-" + hexa(24), hexa(20) + word()]),
+        "secret": lambda: rng.choice([hexa(rng.choice([32, 40])), "sk-" + hexa(24), hexa(20) + word(),
+                                      code(64, 128, 300, 1200), f"eyJ{code(17, 33)}.{code(12, 60, 300)}.{code(43, 86, 342)}"]),
     }
     said = {"email": ["contact", "mail me:", "write to"], "ip": ["from host", "client ip", "server"],
             "card": ["credit card", "visa", "paid by card"], "phone": ["call", "tel.", "phone:", "mobile"],

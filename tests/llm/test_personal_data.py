@@ -8,8 +8,8 @@ import re
 
 import numpy as np
 
-from railfit.llm.personal_data import (KINDS, _features, find_personal_data, find_spans, labelled_examples, luhn,
-                                       strict_spans, train_span_model)
+from railfit.llm.personal_data import (GENERATORS, KINDS, _features, find_personal_data, find_spans, labelled_examples, luhn,
+                                       redacted, strict_spans, train_span_model)
 
 EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"
 IP = r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"
@@ -38,6 +38,16 @@ def test_strict_spans_equal_a_plain_search():
 
 def test_long_runs_take_linear_time():
     assert strict_spans("a" * 300_000 + "1" * 300_000) == []
+    assert GENERATORS["secret"][1].search("1" * 300_000 + " " + "a-" * 150_000) is None
+    assert [m.span() for m in GENERATORS["secret"][0].finditer("a1" * 150_000)] == [(0, 300_000)]
+
+
+def test_long_tokens_are_redacted_whole():
+    rng, model = random.Random(3), train_span_model()
+    code = lambda k: "".join(rng.choices("abcdefghijkLMNOPQRSTUVWXYZ0123456789", k=k))
+    for token in [code(201), code(300), code(5000), f"eyJ{code(33)}.{code(15)}.{code(43)}", f"eyJ{code(17)}.{code(700)}.{code(342)}"]:
+        text = f'set token = "{token}" here'
+        assert redacted(text, find_spans([text], model)[0][1]) == 'set token = "[SECRET]" here', len(token)
 
 
 def test_trees_on_unseen_examples():

@@ -165,15 +165,17 @@ def encode_pieces(docs: DataFrame, model_file: str, text: str = "text", ids: str
 def decode_pieces(coded: DataFrame, model_file: str, ids: str = "ids", text: str = "text") -> DataFrame:
     """``coded`` with the column ``text`` in place of its ids; null ids give an empty text."""
     return _mapped(coded, ids, text, pa.string(),
-                   lambda value: load_pieces(model_file).decode(np.array(value or [], np.int64)))
+                   lambda value: load_pieces(model_file).decode(np.array([] if value is None else value, np.int64)))
 
 
 def _mapped(df: DataFrame, source: str, target: str, arrow_type: pa.DataType, change) -> DataFrame:
     kept = [c for c in df.columns if c not in (source, target)]
+    # as_py() would make an object of each id.
+    plain = lambda v: v.values.to_numpy(zero_copy_only=False) if isinstance(v, pa.ListScalar) and v.is_valid else v.as_py()
 
     def apply(batches):
         for batch in batches:
-            values = pa.array([change(v.as_py()) for v in batch.column(len(kept))], arrow_type)
+            values = pa.array([change(plain(v)) for v in batch.column(len(kept))], arrow_type)
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], values], [*kept, target])
 
     own = [F.col(f"`{c}`") for c in kept]

@@ -1,11 +1,13 @@
 """The streaming search finds the cheapest pieces, and decoding restores the text."""
 
+import hashlib
 import os
 import random
 
 import pytest
 
 from railfit.llm.pieces import _BYTE_COST, decode_pieces, encode_pieces, load_pieces
+from railfit.llm.queries import document_pieces
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 ODD = ["", " ", "  ", "\n", " a", "a ", "a  b", "Hello world.\nNew line\r\n\ttab", "é中文🙂 ñ", "x" * 3000, "ab " * 50,
@@ -56,3 +58,10 @@ def test_round_trip(spark):
     got = {r.doc_id: r.text for r in decode_pieces(coded, FILE).collect()}
     assert got == {i: (t or "").replace("▁", " ") for i, t in enumerate(texts)}
     assert encode_pieces(docs.filter("false"), FILE).count() == 0
+
+
+def test_documents_decode_exactly(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    texts = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()
+    got = {r.doc_id: r.decoded_sha256 for r in document_pieces(spark, folder).collect()}
+    assert got == {r.doc_id: hashlib.sha256((r.text or "").encode()).hexdigest() for r in texts}

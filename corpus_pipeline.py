@@ -21,9 +21,9 @@ from railfit.llm.simhash import near_duplicate_groups
 from railfit.sinks.files import store_stage
 
 
-def _without(docs: DataFrame, doc_ids: DataFrame) -> DataFrame:
-    """``docs`` less the rows whose doc_id is listed; a null doc_id always stays."""
-    return docs.join(doc_ids.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a stored number ``_row``, so that rows with null or equal doc_ids are told apart."""
+    return store_stage(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
 
 
 def quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -32,14 +32,20 @@ def quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document, that with the smallest doc_id, of each near-duplicate group."""
-    return _without(docs, near_duplicate_groups(docs).filter("doc_id != component_id"))
+    """Keep one row, that with the smallest doc_id, of each near-duplicate group."""
+    rows = _numbered(docs)
+    groups = near_duplicate_groups(rows, doc_id="_row").join(rows.select("_row", "doc_id"), "_row")
+    first = groups.groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first"))
+    return rows.join(first.select("first._row"), "_row", "left_semi").select(*docs.columns)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents with benchmark passages in a twentieth of their words or more."""
+    """Drop rows with benchmark passages in a twentieth of their words or more."""
     items = spark.read.parquet(f"{tables_dir.rstrip('/')}/benchmark.parquet")
-    return _without(docs, find_benchmark_passages(docs, items).filter(contaminated()))
+    rows = _numbered(docs)
+    found = find_benchmark_passages(rows, items, doc_id="_row").filter(contaminated())
+    return rows.join(found.select("_row"), "_row", "left_anti").select(*docs.columns)
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

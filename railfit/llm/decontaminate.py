@@ -15,14 +15,12 @@ bitmap only saves work: it never drops a match, whatever the benchmark's size.
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railfit.llm.text_blocks import text_blocks, word_bounds
+from railfit.llm.text_blocks import IS_WORD, text_blocks, word_bounds, word_hashes
 from railfit.sinks.files import store_stage
 
 SPAN = 13  # words a document must share with an item
@@ -30,12 +28,7 @@ K = 6      # words in a fingerprint
 W = SPAN - K + 1
 FILTER_BITS = 22  # the bitmap has 2**22 bits: 512 KB
 
-_codes = np.arange(256)
-_IS_WORD = (((_codes >= 0x30) & (_codes <= 0x39)) | ((_codes >= 0x41) & (_codes <= 0x5A))
-            | ((_codes >= 0x61) & (_codes <= 0x7A)) | (_codes >= 0x80))
-_LOWER = np.where((_codes >= 0x41) & (_codes <= 0x5A), _codes + 32, _codes).astype(np.uint64) + 1
-_BASE = 0x9E3779B97F4A7C15
-_STEP = np.uint64(0xD6E8FEB86659FD93)
+_BASE, _STEP = 0x9E3779B97F4A7C15, np.uint64(0xD6E8FEB86659FD93)
 _ANCHOR = pa.struct([("need", pa.int32()), ("hash", pa.int64()), ("at", pa.int32()),
                      ("before", pa.list_(pa.string())), ("words", pa.string()),
                      ("after", pa.list_(pa.string()))])
@@ -43,27 +36,6 @@ _ANCHOR_DDL = ("array<struct<need:int,hash:bigint,at:int,before:array<string>,wo
                "after:array<string>>>")
 
 
-@lru_cache(maxsize=4)
-def _power_table(base: int, bits: int) -> np.ndarray:
-    out = np.full(1 << bits, base, np.uint64)
-    out[0] = 1
-    return np.multiply.accumulate(out)
-
-
-def _powers(base: int, n: int) -> np.ndarray:
-    return _power_table(base, max(20, n.bit_length()))[:n]
-
-
-def _word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Polynomial hash of each lower-cased word, from one running sum over the bytes."""
-    n = len(data)
-    total = np.zeros(n + 1, np.uint64)
-    np.cumsum(_LOWER[data] * _powers(_BASE, n), out=total[1:])
-    back = _powers(pow(_BASE, -1, 1 << 64), n)
-    h = (total[ends] - total[starts]) * back[starts]
-    return (h ^ (h >> np.uint64(29))) * _STEP
-
-
 def _grams(words: np.ndarray, k: int) -> np.ndarray:
     h = np.zeros(max(len(words) - k + 1, 0), np.uint64)
     for j in range(k):
@@ -101,8 +73,8 @@ def _anchors(column: pa.Array, short: list[int] | None, keep: np.ndarray | None)
     length decides. ``keep`` is the bitmap of hashes to keep.
     """
     for _, data, offsets in text_blocks(column):
-        starts, ends = word_bounds(_IS_WORD[data], offsets)
-        words = _word_hashes(data, starts, ends) if len(starts) else np.zeros(0, np.uint64)
+        starts, ends = word_bounds(IS_WORD[data], offsets)
+        words = word_hashes(data, starts, ends) if len(starts) else np.zeros(0, np.uint64)
         first = np.searchsorted(starts, offsets)
         counts = np.diff(first)
         text_of = np.repeat(np.arange(len(counts)), counts)

@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from railfit.llm.decontaminate import find_benchmark_passages
 from railfit.llm.language import identify_language, language_profiles
+from railfit.llm.lexical_search import search_index, write_index
 from railfit.llm.licences import find_licences
+from railfit.llm.neighbours import nearest_neighbours
 from railfit.llm.personal_data import BASE_KINDS, find_personal_data
 from railfit.llm.pieces import decode_pieces, encode_pieces
 from railfit.llm.quality import BASE, POLICIES, apply_policy, quality_ledger, rule_bits
@@ -119,3 +121,15 @@ def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     coded = encode_pieces(docs, model).withColumn("coded", F.col("ids"))
     return decode_pieces(coded, model, ids="coded").select(
         "doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    return nearest_neighbours(vectors, F.col("vec_id") % 100 == 0, k=10)
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best, from an index of all documents."""
+    path = write_index(_table(spark, tables_dir, "documents"), run_folder(spark, "lexical-index"))
+    return search_index(spark, path, _table(spark, tables_dir, "benchmark"), k=50)

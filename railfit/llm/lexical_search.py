@@ -22,7 +22,7 @@ from railfit.llm.impact_grid import Grid, pack_grid
 from railfit.llm.text_blocks import IS_WORD, text_blocks, word_bounds, word_hashes
 from railfit.sinks.files import store_stage
 
-BLOCK_TERMS = 1 << 21  # terms in a block of documents, unless its last text is longer
+BLOCK_TERMS = 1 << 18  # terms in a block of documents, unless its last text is longer
 ITEM_BATCH_TERMS = 1 << 18  # terms of the items that are searched for together
 _FOLDED = bytes(b + 32 if 65 <= b <= 90 else b if IS_WORD[b] else 32 for b in range(256))
 _NO_ID = np.iinfo(np.int64).min

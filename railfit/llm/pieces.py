@@ -29,6 +29,8 @@ from pyspark.sql.pandas.types import from_arrow_type
 from railfit.llm.word_cache import WordCache
 
 SPACE = "▁"  # stands for a space in pieces
+ROWS = 512  # texts whose results are held before they go back to Spark
+CACHE_WORDS = 400_000
 _BYTE_COST = 30.0  # for a character without a piece, which becomes its UTF-8 bytes
 
 
@@ -69,7 +71,7 @@ class PieceModel:
         apart = f"{letters}|(?<=[A-Za-z\u00C0-\u024F])[!-/:-@]+(?=[{SPACE}{end}]|$)|"
         self.word = re.compile(("" if any(map(marks.search, self.pieces)) else apart) + whole)
         self.starts = {piece[:n] for piece in self.pieces for n in range(1, len(piece) + 1)}
-        self.ids = WordCache(self._word_ids)
+        self.ids = WordCache(self._word_ids, CACHE_WORDS)
 
     def _word_ids(self, word: str) -> bytes:
         return array("I", self._short(word) if len(word) <= self.longest else self.viterbi(word)).tobytes()
@@ -152,32 +154,47 @@ def load_pieces(model_file: str) -> PieceModel:
     return PieceModel(model_file)
 
 
-def encode_pieces(docs: DataFrame, model_file: str, text: str = "text", ids: str = "ids") -> DataFrame:
+def encode_pieces(docs: DataFrame, model_file: str, text: str = "text", ids: str = "ids",
+                  decoded: str | None = None) -> DataFrame:
     """``docs`` with the array column ``ids`` in place of its text.
 
     ``model_file`` must be readable on every executor. A null or empty text has
-    an empty array. A column already named ``ids`` is replaced.
+    an empty array. With ``decoded``, a column of that name has the text that the
+    ids decode to. Columns already named so are replaced.
     """
-    return _mapped(docs, text, ids, pa.list_(pa.int32()),
-                   lambda value: load_pieces(model_file).encode(value).view("<i4"))
+    def encode(value):
+        model = load_pieces(model_file)
+        found = model.encode(value.as_py())
+        return [found.view("<i4")] + ([model.decode(found)] if decoded else [])
+
+    return _mapped(docs, text, {ids: pa.list_(pa.int32())} | ({decoded: pa.string()} if decoded else {}), encode)
 
 
 def decode_pieces(coded: DataFrame, model_file: str, ids: str = "ids", text: str = "text") -> DataFrame:
     """``coded`` with the column ``text`` in place of its ids; null ids give an empty text."""
-    return _mapped(coded, ids, text, pa.string(),
-                   lambda value: load_pieces(model_file).decode(np.array([] if value is None else value, np.int64)))
+    def decode(value):
+        # as_py() would make an object of each id.
+        own = value.values.to_numpy(zero_copy_only=False) if value.is_valid else np.zeros(0, np.int64)
+        return [load_pieces(model_file).decode(own)]
+
+    return _mapped(coded, ids, {text: pa.string()}, decode)
 
 
-def _mapped(df: DataFrame, source: str, target: str, arrow_type: pa.DataType, change) -> DataFrame:
-    kept = [c for c in df.columns if c not in (source, target)]
-    # as_py() would make an object of each id.
-    plain = lambda v: v.values.to_numpy(zero_copy_only=False) if isinstance(v, pa.ListScalar) and v.is_valid else v.as_py()
+def _mapped(df: DataFrame, source: str, targets: dict[str, pa.DataType], change) -> DataFrame:
+    """``df`` with the columns ``targets``, made from each value of ``source``, in its place."""
+    kept = [c for c in df.columns if c != source and c not in targets]
 
     def apply(batches):
         for batch in batches:
-            values = pa.array([change(plain(v)) for v in batch.column(len(kept))], arrow_type)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], values], [*kept, target])
+            for at in range(0, batch.num_rows, ROWS):
+                part = batch.slice(at, ROWS)
+                made = zip(*(change(value) for value in part.column(len(kept))))
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns[:-1], *(pa.array(list(v), kind) for v, kind in zip(made, targets.values()))],
+                    [*kept, *targets])
 
     own = [F.col(f"`{c}`") for c in kept]
-    schema = df.select(*own).schema.add(target, from_arrow_type(arrow_type))
+    schema = df.select(*own).schema
+    for name, kind in targets.items():
+        schema = schema.add(name, from_arrow_type(kind))
     return df.select(*own, F.col(f"`{source}`")).mapInArrow(apply, schema)

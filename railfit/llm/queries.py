@@ -21,7 +21,7 @@ from railfit.llm.lexical_search import search_index, write_index
 from railfit.llm.licences import find_licences
 from railfit.llm.neighbours import nearest_neighbours
 from railfit.llm.personal_data import BASE_KINDS, find_personal_data
-from railfit.llm.pieces import decode_pieces, encode_pieces
+from railfit.llm.pieces import encode_pieces
 from railfit.llm.quality import BASE, POLICIES, apply_policy, quality_ledger, rule_bits
 from railfit.llm.repeats import find_repeats, without_repeats
 from railfit.llm.simhash import near_duplicate_groups
@@ -117,10 +117,9 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document as SentencePiece ids, with a digest of the text they decode to."""
-    docs, model = _table(spark, tables_dir, "documents").select("doc_id", "text"), _tokenizer("piece_bpe_32k.model")
-    coded = encode_pieces(docs, model).withColumn("coded", F.col("ids"))
-    return decode_pieces(coded, model, ids="coded").select(
-        "doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", F.sha2("text", 256).alias("decoded_sha256"))
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return encode_pieces(docs, _tokenizer("piece_bpe_32k.model"), decoded="decoded").select(
+        "doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

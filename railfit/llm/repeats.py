@@ -63,6 +63,8 @@ def _segments(data: np.ndarray, offsets: np.ndarray, length: int):
         done += step
     text_of = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[:len(least)]
     starts = np.flatnonzero(np.arange(len(least)) + length <= offsets[1:][text_of])
+    if not len(starts):  # only texts shorter than ``length``
+        return (np.zeros(0, np.int64),) * 4
     at = (least[starts] & _AT).astype(np.int64)
     first = np.flatnonzero(np.diff(at, prepend=-1))
     last = np.append(first[1:], len(at)) - 1
@@ -160,7 +162,9 @@ def find_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", le
     shorter than ``length`` have none. All rows and columns are kept (a column
     named ``repeats`` is replaced); rows that repeat a whole text mark each other.
     """
-    key = F.xxhash64(F.col(f"`{doc_id}`"), F.col(f"`{text}`"))
+    # Two hashes with different seeds: one of 64 bits would name two texts alike in a large corpus.
+    own = [F.col(f"`{c}`") for c in (doc_id, text)]
+    key = F.struct(F.xxhash64(*own).alias("a"), F.xxhash64(*own[::-1]).alias("b"))
 
     def scan(batches):
         for batch in batches:
@@ -169,7 +173,7 @@ def find_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", le
                 ["row", "segments"])
 
     cut = store_stage(docs.select(key.alias("row"), F.col(f"`{text}`")).mapInArrow(
-        scan, "row bigint, segments array<struct<anchor:bigint,body:bigint,start:bigint,size:int>>")
+        scan, "row struct<a:bigint,b:bigint>, segments array<struct<anchor:bigint,body:bigint,start:bigint,size:int>>")
         .filter(F.size("segments") > 0), "segments")
     found = cut.select("row", F.inline("segments"))
     # Copies are merged before anything is gathered by anchor, however many there are.

@@ -71,3 +71,8 @@ def test_repeated_rows_and_empty_table(spark):
     assert [[tuple(s) for s in r.repeats] for r in repeats.find_repeats(docs.filter("doc_id = 1")).collect()] == [
         [(0, len(text))]] * 2
     assert repeats.find_repeats(docs.filter("false")).count() == 0
+
+
+def test_only_short_texts(spark):
+    docs = spark.createDataFrame([(i, "short text " * 3) for i in range(40)], "doc_id long, text string").coalesce(1)
+    assert {len(r.repeats) for r in repeats.find_repeats(docs).collect()} == {0}

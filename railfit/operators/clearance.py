@@ -61,7 +61,8 @@ def page_lines(pages: DataFrame, marker: str = "W7", exclude: str = "archive",
 
     Pages under ``exclude`` or whose header lacks ``marker`` (any case) are
     skipped. Output: region, page_path, line_no, header, fields; ``header``
-    is the upper-cased first line of the region's first kept page by path.
+    is the upper-cased first line of the region's first kept page by path. All
+    rows of a region are as wide as its widest row or its header.
     """
     region = F.regexp_extract("page_path", rf"{root}([^/]+)", 1)
     lines = F.split("page_text", "\n")
@@ -81,7 +82,7 @@ def page_lines(pages: DataFrame, marker: str = "W7", exclude: str = "archive",
     shape = headers.join(widths, "region", "inner")
     padded = body.join(shape, "region", "inner").withColumn(
         "fields", F.concat("fields", F.array_repeat(F.lit(None).cast("string"),
-                                                    F.col("_width") - F.size("fields"))))
+                                                    F.greatest("_width", F.size("header")) - F.size("fields"))))
     return padded.select("region", "page_path", "line_no", "header", "fields")
 
 

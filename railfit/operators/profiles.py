@@ -27,7 +27,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railfit.functions.geometry import parse_polygon_wkt, ring_area
+from railfit.functions.geometry import LINE_TYPE, parse_polygon_wkt, ring_area
 from railfit.session import checkpoint_root
 
 # The standard international train gauges, from the smallest to the largest
@@ -37,38 +37,58 @@ INTERNATIONAL_GAUGES = ("G1", "GA", "GB", "G2", "GB1", "GB2", "GC")
 DEFAULT_BAND_MM = 500.0
 
 
+@F.udf(LINE_TYPE)
+def _chain(ring):
+    """The edges of a closed ring off x = 0, as one chain that starts lower than it ends.
+
+    None unless those edges stand together, with both ends on x = 0 at different
+    heights. Where the ring starts and which way it turns makes no difference.
+    """
+    points = [p for before, p in zip(ring or [], (ring or [])[1:]) if p != before]
+    off = [a.x != 0 or b.x != 0 for a, b in zip(points, points[1:] + points[:1])]
+    starts = [i for i in range(len(off)) if off[i] and not off[i - 1]]
+    if len(starts) != 1 or any(p.x < 0 for p in points):
+        return None
+    turned = points[starts[0]:] + points[:starts[0]]
+    chain = turned[:sum(off) + 1]
+    if chain[0].y == chain[-1].y:
+        return None
+    return chain if chain[0].y < chain[-1].y else chain[::-1]
+
+
+def _outlines(shapes: DataFrame) -> DataFrame:
+    """gauge_name, catalogue, ring, chain and reason of each outline; the catalogue is small."""
+    rises = F.forall(F.sequence(F.lit(1), F.size("chain") - 1),
+                     lambda i: F.get("chain", i - 1)["y"] <= F.get("chain", i)["y"])
+    return (shapes.select("gauge_name", "catalogue", parse_polygon_wkt(F.col("wkt")).alias("ring"))
+            .withColumn("chain", _chain("ring"))
+            .withColumn("reason", F.when(F.col("ring").isNull(), "parse")
+                        .when(F.element_at("ring", 1) != F.element_at("ring", -1), "open")
+                        .when(F.col("chain").isNull(), "shape")
+                        .when(~rises, "descends")))
+
+
 def profile_rings(shapes: DataFrame) -> DataFrame:
     """Parse ``wkt`` outlines into rings and flag the ones fit for analysis.
 
-    Output: gauge_name, catalogue, ring, valid, reason. ``reason`` is
-    'parse' (text is not a one-ring polygon of number pairs), 'open' (last
-    vertex differs from the first) or 'descends' (not the x = 0 line plus one
-    height-ordered chain with x >= 0), else NULL. Invalid rows stay, flagged.
+    Output: gauge_name, catalogue, ring, valid, reason. ``ring`` has the vertices
+    in text order. ``reason`` is 'parse' (text is not a one-ring polygon of number
+    pairs), 'open' (last vertex differs from the first), 'shape' (a vertex has
+    x < 0, or the edges off x = 0 are not one chain with both ends on x = 0 at
+    different heights) or 'descends' (that chain loses height somewhere), else
+    NULL. Invalid rows stay, flagged.
     """
-    ring = parse_polygon_wkt(F.col("wkt"))
-    df = shapes.select("gauge_name", "catalogue", ring.alias("ring"))
-    n = F.size("ring")
-    first = F.element_at("ring", 1)
-    last = F.element_at("ring", -1)
-    chain = F.slice("ring", 1, n - 1)  # every vertex but the closing one
-    non_negative = F.forall("ring", lambda p: p["x"] >= 0)
-    ordered = F.forall(F.sequence(F.lit(1), n - 2),
-                       lambda i: F.element_at(chain, i)["y"] <= F.element_at(chain, i + 1)["y"])
-    on_axis = (first["x"] == 0) & (F.element_at(chain, -1)["x"] == 0)
-    parsed = F.col("ring").isNotNull() & (n >= 1)
-    closed = (n >= 4) & (first["x"] == last["x"]) & (first["y"] == last["y"])
-    reason = (F.when(~parsed, F.lit("parse"))
-              .when(~closed, F.lit("open"))
-              .when(~(non_negative & ordered & on_axis), F.lit("descends")))
-    return df.withColumn("reason", reason) \
-        .withColumn("valid", F.col("reason").isNull()) \
-        .select("gauge_name", "catalogue", "ring", "valid", "reason")
+    return _outlines(shapes).select("gauge_name", "catalogue", "ring", F.col("reason").isNull().alias("valid"), "reason")
 
 
 def valid_profiles(shapes: DataFrame, catalogue: str = "upper") -> DataFrame:
-    """Valid rings of one catalogue: gauge_name, ring."""
-    return (profile_rings(shapes.filter(F.col("catalogue") == catalogue))
-            .filter("valid").select("gauge_name", "ring"))
+    """Valid outlines of one catalogue: gauge_name, ring, chain.
+
+    ``ring`` keeps the order of the text. ``chain`` is the outline off x = 0, from
+    the bottom up, wherever the ring starts and whichever way it turns.
+    """
+    return (_outlines(shapes.filter(F.col("catalogue") == catalogue)).filter("reason is null")
+            .select("gauge_name", "ring", "chain"))
 
 
 def profile_areas(profiles: DataFrame) -> DataFrame:
@@ -79,9 +99,8 @@ def profile_areas(profiles: DataFrame) -> DataFrame:
 
 def chain_edges(profiles: DataFrame) -> DataFrame:
     """Non-horizontal chain edges (x1, y1) -> (x2, y2) with y2 > y1."""
-    n = F.size("ring")
-    pairs = F.arrays_zip(F.slice("ring", 1, n - 2).alias("a"),
-                         F.slice("ring", 2, n - 2).alias("b"))
+    n = F.size("chain")
+    pairs = F.arrays_zip(F.slice("chain", 1, n - 1).alias("a"), F.slice("chain", 2, n - 1).alias("b"))
     return (profiles.select("gauge_name", F.explode(pairs).alias("e"))
             .select("gauge_name",
                     F.col("e.a.x").alias("x1"), F.col("e.a.y").alias("y1"),
@@ -102,7 +121,7 @@ def profile_fits(trains: DataFrame, tracks: DataFrame | None = None,
                  band_mm: float = DEFAULT_BAND_MM) -> DataFrame:
     """All (our_train, the_track) pairs where the track's profile covers the train's.
 
-    ``trains`` and ``tracks`` hold gauge_name and a valid ring; by default a
+    ``trains`` and ``tracks`` come from ``valid_profiles``; by default a
     catalogue is compared with itself. Touching counts, so a profile fits
     itself.
     """

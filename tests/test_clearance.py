@@ -50,3 +50,10 @@ def test_links_to_segments_counts(spark):
     segs = clr.links_to_segments(df).collect()
     assert len(segs) == 4
     assert {(s.vertex, s.gauge_label) for s in segs} == {(1, "W6A"), (1, "W7"), (2, "W6A"), (2, "W7")}
+
+
+def test_rows_are_as_wide_as_a_wide_header(spark):
+    # made-up OCR page for the test
+    rows = [("nesa_ocr/R2/tsv/page_1.tsv", "Route\tW7\tW8\tNotes\nR2\tY\n")]
+    line = clr.page_lines(_pages(spark, rows)).first()
+    assert line.fields == ["R2", "Y", None, None] and len(line.header) == 4

@@ -44,18 +44,47 @@ def test_rings_flag_open_and_descending(spark, data_dir):
     rings = prof.profile_rings(read_table(spark, os.path.join(data_dir, "sf0.01"), "gauge_shapes"))
     bad = {(r.gauge_name, r.catalogue): r.reason for r in rings.filter("not valid").collect()}
     assert bad, "the catalogue has invalid outlines"
-    assert set(bad.values()) <= {"parse", "open", "descends"}
+    assert set(bad.values()) <= {"parse", "open", "shape", "descends"}
 
 
 def test_ring_reasons_on_made_up_outlines(spark):
     rows = [("ok", "upper", "POLYGON((0 0, 10 0, 10 5, 4 8, 0 8, 0 0))"),
             ("open", "upper", "POLYGON ((0 0, 10 0, 10 5, 0 8))"),
             ("down", "upper", "POLYGON ((0 0, 10 0, 10 5, 8 3, 0 8, 0 0))"),
-            ("junk", "upper", "POLYGON ((0 0, ten 0, 0 0))")]
+            ("junk", "upper", "POLYGON ((0 0, ten 0, 0 0))"),
+            ("point", "upper", "POLYGON ((0 0))"),
+            ("flat", "upper", "POLYGON ((0 0, 10 0, 0 0))"),
+            ("left", "upper", "POLYGON ((0 0, 10 0, -1 5, 0 8, 0 0))"),
+            ("off", "upper", "POLYGON ((1 0, 10 0, 10 5, 1 8, 1 0))"),
+            ("twice", "upper", "POLYGON ((0 0, 10 0, 0 3, 0 5, 10 6, 0 8, 0 0))"),
+            ("level", "upper", "POLYGON ((0 0, 10 0, 10 5, 0 0, 0 8, 0 0))"),
+            ("turned", "upper", "POLYGON ((10 5, 4 8, 0 8, 0 4, 0 0, 10 0, 10 5))"),
+            ("back", "upper", "POLYGON ((0 8, 4 8, 10 5, 10 5, 10 0, 0 0, 0 8))"),
+            ("down back", "upper", "POLYGON ((0 8, 8 3, 10 5, 10 0, 0 0, 0 8))")]
     df = spark.createDataFrame(rows, "gauge_name string, catalogue string, wkt string")
     got = {r.gauge_name: (r.valid, r.reason) for r in prof.profile_rings(df).collect()}
     assert got == {"ok": (True, None), "open": (False, "open"),
-                   "down": (False, "descends"), "junk": (False, "parse")}
+                   "down": (False, "descends"), "junk": (False, "parse"), "point": (False, "shape"),
+                   "flat": (False, "shape"), "left": (False, "shape"), "off": (False, "shape"),
+                   "twice": (False, "shape"), "level": (False, "shape"), "turned": (True, None),
+                   "back": (True, None), "down back": (False, "descends")}
+
+
+def test_start_and_direction_of_outlines_change_nothing(spark, data_dir):
+    shapes = read_table(spark, os.path.join(data_dir, "sf0.01"), "gauge_shapes")
+
+    def turned(row, by, back):
+        ring = [(p.x, p.y) for p in row.ring[:-1]]
+        by %= len(ring)
+        ring = (ring[by:] + ring[:by])[::-1 if back else 1]
+        return row.gauge_name, row.catalogue, f"POLYGON (({', '.join(f'{x} {y}' for x, y in [*ring, ring[0]])}))"
+
+    rows = [turned(r, i + 1, i % 2) for i, r in enumerate(prof.profile_rings(shapes).filter("valid").collect())]
+    other = spark.createDataFrame(rows, "gauge_name string, catalogue string, wkt string")
+    assert prof.profile_rings(other).filter("valid").count() == len(rows)
+    plain, moved = prof.valid_profiles(shapes), prof.valid_profiles(other)
+    assert set(prof.profile_fits(moved).collect()) == set(prof.profile_fits(plain).collect())
+    assert prof.profile_areas(moved).collect() == prof.profile_areas(plain).collect()
 
 
 def test_fits_match_brute_force(spark, data_dir):

@@ -14,12 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from railfit.sources.register_xml import POINT_TAG, SECTION_TAG
-from railfit.sources.tables import SCHEMAS
-
-_POINT, _SECTION = SCHEMAS["op_points"], SCHEMAS["line_sections"]
-_FIELDS = ["kind string", "source_file string", "op_id string", "latitude string", "longitude string",
-           "op_start string", "op_end string", f"tracks {_SECTION['tracks'].dataType.simpleString()}"]
+from railfit.sources.register_xml import RECORD, RecordEvents, points_among, sections_among
 
 
 def parse_dump(xml: str) -> list[dict]:
@@ -27,39 +22,10 @@ def parse_dump(xml: str) -> list[dict]:
 
     Raises ``expat.ExpatError`` if the document isn't well-formed.
     """
-    records, path = [], []
-
-    def start(name, attributes):
-        name = name.rpartition(":")[2]
-        parent, value = path[-1] if path else None, attributes.get("Value")
-        path.append(name)
-        if name == POINT_TAG:
-            records.append({"kind": "point"})
-        elif name == SECTION_TAG:
-            records.append({"kind": "section", "tracks": []})
-        elif (parent, name) == (POINT_TAG, "UniqueOPID"):
-            records[-1]["op_id"] = value
-        elif (parent, name) == (POINT_TAG, "OPGeographicLocation"):
-            records[-1].update(latitude=attributes.get("Latitude"), longitude=attributes.get("Longitude"))
-        elif (parent, name) == (SECTION_TAG, "SOLOPStart"):
-            records[-1]["op_start"] = value
-        elif (parent, name) == (SECTION_TAG, "SOLOPEnd"):
-            records[-1]["op_end"] = value
-        elif (parent, name) == (SECTION_TAG, "SOLTrack"):
-            records[-1]["tracks"].append({"track_id": None, "params": []})
-        elif path[-3:-1] == [SECTION_TAG, "SOLTrack"]:
-            track = records[-1]["tracks"][-1]
-            if name == "SOLTrackIdentification":
-                track["track_id"] = value
-            elif name == "SOLTrackParameter":
-                track["params"].append({"param_id": attributes.get("ID"), "value": value,
-                                        "optional_value": attributes.get("OptionalValue")})
-
     parser = expat.ParserCreate()
-    parser.StartElementHandler = start
-    parser.EndElementHandler = lambda name: path.pop()
+    events = RecordEvents(parser)
     parser.Parse(xml, True)
-    return records
+    return events.records
 
 
 def dump_records(dumps: DataFrame, name: str = "dump_path", xml: str = "dump_xml") -> DataFrame:
@@ -69,7 +35,7 @@ def dump_records(dumps: DataFrame, name: str = "dump_path", xml: str = "dump_xml
     and for a null one). Store the result before reading points and sections from it.
     """
     spark = dumps.sparkSession
-    schema = spark.createDataFrame([], ", ".join(_FIELDS)).schema
+    schema = spark.createDataFrame([], RECORD).schema
     arrow = to_arrow_schema(schema)
 
     def parse(batches):
@@ -86,13 +52,13 @@ def dump_records(dumps: DataFrame, name: str = "dump_path", xml: str = "dump_xml
 
 def document_points(records: DataFrame) -> DataFrame:
     """The points among ``records``, shaped like ``op_points``; their publication time is null."""
-    return _shaped(records.filter("kind = 'point'"), _POINT)
+    return points_among(_undated(records))
 
 
 def document_sections(records: DataFrame) -> DataFrame:
     """The sections among ``records``, shaped like ``line_sections``; their publication time is null."""
-    return _shaped(records.filter("kind = 'section'"), _SECTION)
+    return sections_among(_undated(records))
 
 
-def _shaped(records: DataFrame, schema) -> DataFrame:
-    return records.withColumn("published_at", F.lit(None).cast("timestamp")).select(*schema.names)
+def _undated(records: DataFrame) -> DataFrame:
+    return records.withColumn("published_at", F.lit(None).cast("timestamp"))

@@ -1,11 +1,12 @@
 """XML register dumps read into the raw point and section tables."""
 
+import io
 import os
 
 import pytest
 
 from railfit.operators import register as reg
-from railfit.sources.register_xml import read_point_dumps, read_section_dumps
+from railfit.sources.register_xml import range_records, read_point_dumps, read_section_dumps
 
 # Made-up dumps for the test; both record kinds share a file, as in real dumps.
 DUMP_A = """<?xml version="1.0" encoding="UTF-8"?>
@@ -81,9 +82,9 @@ def _points(spark, root, **kw):
                    .select("source_file", "op_id", "latitude", "longitude").collect())
 
 
-@pytest.mark.parametrize("split_records", [True, False])
-def test_points_from_dumps(spark, dumps, split_records):
-    kw = {"split_records": split_records}
+@pytest.mark.parametrize("range_bytes", [1 << 26, 97])
+def test_points_from_dumps(spark, dumps, range_bytes):
+    kw = {"range_bytes": range_bytes}
     a = _points(spark, os.path.join(dumps, "north"), **kw)
     assert a == _sorted([("a.xml", "P1", "+45.500000", "-1.250000"),
                          ("a.xml", "P2 ", None, "2.5"),
@@ -91,12 +92,12 @@ def test_points_from_dumps(spark, dumps, split_records):
     # Names are relative to the folder read, through sub-folders.
     nested = _points(spark, dumps, glob="a.xml", recursive=True, **kw)
     assert nested == [("north/" + r[0],) + r[1:] for r in a]
-    prefixed = _points(spark, dumps, glob="b.xml", prefix="rinf:", **kw)
+    prefixed = _points(spark, dumps, glob="b.xml", **kw)
     assert prefixed == [("b.xml", "P1", "50.0", "4.0")]
 
 
-def test_whole_folder_through_xml_source(spark, dumps):
-    both = _points(spark, dumps, split_records=False, recursive=True)
+def test_whole_folder(spark, dumps):
+    both = _points(spark, dumps, recursive=True)
     assert ("b.xml", "P1", "50.0", "4.0") in both
     assert ("north/a.xml", "P2 ", None, "2.5") in both
     assert len(both) == 4
@@ -112,9 +113,9 @@ def test_points_keep_table_schema_and_time(spark, dumps):
     assert parsed["P2 "] == (None, 2.5)
 
 
-@pytest.mark.parametrize("split_records", [True, False])
-def test_sections_from_dumps(spark, dumps, split_records):
-    raw = read_section_dumps(spark, os.path.join(dumps, "north"), split_records=split_records)
+@pytest.mark.parametrize("range_bytes", [1 << 26, 97])
+def test_sections_from_dumps(spark, dumps, range_bytes):
+    raw = read_section_dumps(spark, os.path.join(dumps, "north"), range_bytes=range_bytes)
     rows = {(r.op_start, r.op_end): r for r in reg.parse_sections(raw).collect()}
     assert len(rows) == 3
     full = rows[("P1", "P2 ")]
@@ -128,7 +129,22 @@ def test_sections_from_dumps(spark, dumps, split_records):
 
 
 def test_sections_with_namespace_prefix(spark, dumps):
-    raw = read_section_dumps(spark, dumps, prefix="rinf:", glob="b.xml")
+    raw = read_section_dumps(spark, dumps, glob="b.xml")
     got = {r.source_file: r for r in reg.parse_sections(raw).collect()}
     assert got["b.xml"].gauges == [70] and got["b.xml"].gauge_names == ["GC"]
     assert got["b.xml"].op_start == "P1" and got["b.xml"].track_name == "X"
+
+
+def test_ranges_of_any_size_give_each_record_once():
+    # Made-up dump: record kinds in turn, a self-closing record, withdrawn ones in a comment, a broken one, no end.
+    point = '<rg:OperationalPoint><rg:UniqueOPID Value="{}"/></rg:OperationalPoint>'
+    parts = ["<rg:Dump xmlns:rg='http://rail.example/register/'>\n<rg:Points>", *map(point.format, ["a", "é &gt; b"]),
+             "</rg:Points><!-- ", point.format("withdrawn"), " --><SectionOfLine/>", point.format("c"),
+             "<SectionOfLine><SOLOPStart Value='c'></SectionOfLine>", point.format("d"), "<!---->",
+             "<SectionOfLine><SOLOPEnd Value='d'/></SectionOfLine>", "<OperationalPoint><UniqueOPID Value='lost'/>"]
+    data = "".join(parts).encode()
+    expected = ["a", "é > b", "section", "c", "d", "section"]
+    for size in (len(data), 1000, 300, 150, 120):
+        found = [r.get("op_id") or r["kind"] for at in range(0, len(data), size)
+                 for r in range_records(io.BytesIO(data), at, min(at + size, len(data)))]
+        assert found == expected, size

@@ -3,9 +3,11 @@
 Each round applies the large-star and small-star steps of Kiveris et al.
 ("Connected Components in MapReduce and Beyond"): every node's neighbours are
 re-linked to the smallest id among them, until each component is a star
-around its smallest node. A round only aggregates and joins, so neither a busy
-node nor a large component has to fit in one task, and the edge list is
-written to the shared checkpoint folder after each round, which cuts lineage.
+around its smallest node. A round aggregates the smallest neighbour of each node
+and joins it to the node's edges. The few busiest nodes get theirs by broadcast,
+where the edges already are, and only the others are shuffled by node, so neither a
+busy node nor a large component has to fit in one task. The edge list is written to
+the shared checkpoint folder after each round, which cuts lineage.
 """
 
 from __future__ import annotations
@@ -16,18 +18,29 @@ from pyspark.sql import functions as F
 from railfit.sinks.files import store_stage
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+BUSY_EDGES = 1000  # a node with more edges is busy
+BUSY_NODES = 100_000  # there are never more busy nodes: with more edges, it takes more to be one
+
+
+def _with_least(edges: DataFrame, size: int) -> DataFrame:
+    """(u, v, m): each of the ``size`` edges with the smallest neighbour ``m`` of ``u``."""
+    least = edges.groupBy("u").agg(F.min("v").alias("m"), F.count("*").alias("n"))
+    busy = F.col("n") > max(BUSY_EDGES, size // BUSY_NODES)
+    few = F.broadcast(least.filter(busy).select("u", "m"))
+    rest = edges.join(few.select("u"), "u", "left_anti").join(least.filter(~busy).select("u", "m"), "u")
+    return edges.join(few, "u").unionByName(rest)
+
+
+def _large_star(edges: DataFrame, size: int) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    least = both.groupBy("u").agg(F.min("v").alias("m"))
-    return (both.join(least, "u").filter("v > u")
+    return (_with_least(both, 2 * size).filter("v > u")
             .select(F.col("v").alias("u"), F.least("u", "m").alias("v")))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    least = edges.groupBy("u").agg(F.min("v").alias("m"))
-    moved = (edges.join(least, "u").filter("v > m")
-             .select(F.col("v").alias("u"), F.col("m").alias("v")))
-    return moved.unionByName(least.select("u", F.col("m").alias("v"))).distinct()
+def _small_star(edges: DataFrame, size: int) -> DataFrame:
+    near = _with_least(edges, size)
+    moved = near.filter("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return moved.unionByName(near.select("u", F.col("m").alias("v"))).distinct()
 
 
 def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
@@ -41,12 +54,13 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
         F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
     ends = store_stage(ends.distinct(), "components")
     links, seen = ends.filter("u > v"), None
+    size = links.count()
     while True:
-        links = store_stage(_small_star(_large_star(links)), "components")
+        links = store_stage(_small_star(_large_star(links, size), size), "components")
         state = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if state == seen:
             break
-        seen = state
+        seen, size = state, state[0]
     member = links.select(F.col("u").alias("node"), F.col("v").alias("component"))
     alone = ends.select(F.col("v").alias("node")).distinct().join(member, "node", "left_anti")
     return member.unionByName(alone.select("node", F.col("node").alias("component")))

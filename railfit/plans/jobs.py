@@ -3,8 +3,8 @@
 Each job takes ``(spark, tables_dir)`` plus an optional output folder (a
 fresh folder under the shared output root by default) and returns the rows
 of its main output, read back from what it wrote. Jobs with several stages
-store each stage and, with ``resume=True``, reuse stages a stopped run
-already finished.
+store each stage and, with ``resume=True``, reuse stages that a stopped run
+already finished from the same tables and parameters.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from railfit.plans import queries as q
 from railfit.session import run_folder
 from railfit.sinks import files as out
 from railfit.sources.dump_documents import document_points, document_sections, dump_records
-from railfit.sources.tables import read_table
+from railfit.sources.tables import read_table, table_path
 
 # Topic (output folder) of each platform layer: (measure, resolution) -> topic.
 PLATFORM_TOPICS = {("height", 5): "platform_heights", ("height", 9): "platform_heights_hires",
@@ -39,6 +39,10 @@ def _folder(spark: SparkSession, name: str, out_dir: str | None) -> str:
     return (out_dir or run_folder(spark, name)).rstrip("/")
 
 
+def _made_from(spark: SparkSession, tables_dir: str, *tables: str) -> str:
+    return out.fingerprint(spark, [table_path(tables_dir, name) for name in tables])
+
+
 # ------------------------------------------- rows with a rejects file beside them
 
 def _beside(rejects: dict[str, DataFrame], rows: DataFrame, folder: str) -> DataFrame:
@@ -90,7 +94,7 @@ def export_profiles(spark: SparkSession, tables_dir: str, out_dir: str | None =
     folder = _folder(spark, "export_profiles", out_dir)
     cat = prof.valid_profiles(read_table(spark, tables_dir, "gauge_shapes"))
     out.write_features(_polygon_features(cat), f"{folder}/polygons", collection=collection)
-    back = out.read_features(spark, f"{folder}/polygons", collection=collection)
+    back = out.read_features(spark, f"{folder}/polygons", "gauge_name:string", "array<array<array<double>>>")
     return back.select(F.col("properties.gauge_name").alias("gauge_name"),
                        F.element_at("geometry.coordinates", 1).alias("coordinates"))
 
@@ -141,7 +145,8 @@ def register_map_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """Dumps to the best international train per segment, with stored stages."""
     return _map_register(spark, read_table(spark, tables_dir, "op_points"),
                          read_table(spark, tables_dir, "line_sections"), tables_dir,
-                         _folder(spark, "register_map", out_dir), resume)
+                         _folder(spark, "register_map", out_dir),
+                         _made_from(spark, tables_dir, "op_points", "line_sections", "gauge_codes", "gauge_shapes"), resume)
 
 
 def dump_map_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -151,15 +156,17 @@ def dump_map_job(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     Documents that aren't well-formed are listed in ``quarantine/documents``.
     """
     folder = _folder(spark, "dump_map", out_dir)
+    dumps = _made_from(spark, tables_dir, "register_dumps")
     records = out.resumed(spark, f"{folder}/records",
-                          lambda: dump_records(read_table(spark, tables_dir, "register_dumps")), resume)
+                          lambda: dump_records(read_table(spark, tables_dir, "register_dumps")), dumps, resume)
     out.resumed(spark, f"{folder}/quarantine/documents",
-                lambda: records.filter("kind = 'malformed'").select("source_file"), resume)
-    return _map_register(spark, document_points(records), document_sections(records), tables_dir, folder, resume)
+                lambda: records.filter("kind = 'malformed'").select("source_file"), dumps, resume)
+    return _map_register(spark, document_points(records), document_sections(records), tables_dir, folder,
+                         _made_from(spark, tables_dir, "register_dumps", "gauge_codes", "gauge_shapes"), resume)
 
 
 def _map_register(spark: SparkSession, raw_points: DataFrame, raw_sections: DataFrame, tables_dir: str,
-                  folder: str, resume: bool) -> DataFrame:
+                  folder: str, inputs: str, resume: bool) -> DataFrame:
     """Best train per segment of raw register rows; stages and rejects go to ``folder``."""
     catalogue = cache(lambda: prof.build_catalogue(read_table(spark, tables_dir, "gauge_shapes")))
 
@@ -170,9 +177,9 @@ def _map_register(spark: SparkSession, raw_points: DataFrame, raw_sections: Data
         return reg.label_segments(reg.section_gauges(located), read_table(spark, tables_dir, "gauge_codes"),
                                   catalogue().areas)
 
-    labelled = out.resumed(spark, f"{folder}/label_segments", label, resume)
+    labelled = out.resumed(spark, f"{folder}/label_segments", label, inputs, resume)
     return out.resumed(spark, f"{folder}/best_train_per_segment",
-                       lambda: reg.best_train_per_segment(labelled, catalogue().best_per_track), resume)
+                       lambda: reg.best_train_per_segment(labelled, catalogue().best_per_track), inputs, resume)
 
 
 def register_upsert(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
@@ -203,9 +210,10 @@ def merge_points(spark: SparkSession, raw_batch: DataFrame, table: str) -> DataF
 def stage_resume(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the labelled-segment stage, then run again reusing the stored copy."""
     folder = _folder(spark, "stage", out_dir)
-    out.materialize(q.label_segments(spark, tables_dir), f"{folder}/label_segments")
-    return out.materialize(q.label_segments(spark, tables_dir), f"{folder}/label_segments",
-                           reuse=True)
+    inputs = _made_from(spark, tables_dir, "op_points", "line_sections", "gauge_codes", "gauge_shapes")
+    for _ in range(2):
+        stage = out.resumed(spark, f"{folder}/label_segments", lambda: q.label_segments(spark, tables_dir), inputs)
+    return stage
 
 
 # ------------------------------------------------------------------- graph
@@ -344,15 +352,15 @@ def _trail_features(simplified: DataFrame) -> DataFrame:
 
 
 def _read_trail_features(spark: SparkSession, path: str) -> DataFrame:
-    back = out.read_features(spark, path)
+    back = out.read_features(spark, path, "gauge_label:string,value:double,weight:double", "array<array<double>>")
     return back.select(F.col("properties.gauge_label").alias("gauge_label"),
-                       F.col("properties.value").cast("double").alias("value"),
-                       F.col("properties.weight").cast("double").alias("weight"),
+                       F.col("properties.value").alias("value"),
+                       F.col("properties.weight").alias("weight"),
                        F.col("geometry.coordinates").alias("coordinates"))
 
 
 def export_trails(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                  shards: int = 4, tolerance: float = 0.001) -> DataFrame:
+                  shards: int | None = None, tolerance: float = 0.001) -> DataFrame:
     """Write simplified trails as LineString feature collections; read them back."""
     folder = _folder(spark, "export_trails", out_dir)
     trails = out.materialize(q.stitch_trails(spark, tables_dir), f"{folder}/trails")
@@ -362,11 +370,13 @@ def export_trails(spark: SparkSession, tables_dir: str, out_dir: str | None = No
 
 
 def trail_map_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                  shards: int = 4, tolerance: float = 0.001, resume: bool = True) -> DataFrame:
+                  shards: int | None = None, tolerance: float = 0.001, resume: bool = True) -> DataFrame:
     """All segments to largest profile per segment, stitched and simplified trails."""
     folder = _folder(spark, "trail_map", out_dir)
-    largest = out.resumed(spark, f"{folder}/largest_profile", lambda: q.largest_profile(spark, tables_dir), resume)
-    trails = out.resumed(spark, f"{folder}/trails", lambda: trl.stitch_trails(largest), resume)
+    inputs = _made_from(spark, tables_dir, "op_points", "line_sections", "gauge_codes", "gauge_shapes",
+                        "clearance_pages", "route_crosswalk", "track_links")
+    largest = out.resumed(spark, f"{folder}/largest_profile", lambda: q.largest_profile(spark, tables_dir), inputs, resume)
+    trails = out.resumed(spark, f"{folder}/trails", lambda: trl.stitch_trails(largest), inputs, resume)
     simplified = trl.simplify_trails(trails, tolerance)
     out.write_features(_trail_features(simplified), f"{folder}/features", shards)
     return _read_trail_features(spark, f"{folder}/features")

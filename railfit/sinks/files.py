@@ -6,7 +6,8 @@ is gathered on the driver. Paths may be any Hadoop-supported file system.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import hashlib
+from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -53,23 +54,35 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> Data
     return spark.read.schema(schema).options(**_CSV).csv(path)
 
 
-def materialize(df: DataFrame, path: str, reuse: bool = False) -> DataFrame:
-    """Store a stage as Parquet and read it back.
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Store a stage as Parquet, replacing what is there, and read it back."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
-    With ``reuse``, a stage already completely written at ``path`` (it has
-    a ``_SUCCESS`` marker) is read instead of recomputed, so a stopped job
-    resumes after its last finished stage.
+
+def fingerprint(spark: SparkSession, paths: Iterable[str], *parameters: object) -> str:
+    """Changes with the files under ``paths`` (names, sizes, times) and with the parameters.
+
+    Executors list the files; their contents are not read.
     """
-    spark = df.sparkSession
-    if not (reuse and path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")):
-        df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    found = files.agg(F.count("*"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()
+    return hashlib.sha256(repr((tuple(found), parameters)).encode()).hexdigest()[:32]
+
 
+def resumed(spark: SparkSession, path: str, build: Callable[[], DataFrame], inputs: str, reuse: bool = True) -> DataFrame:
+    """The finished stage at ``path``, or that of ``build()``, which is called only if needed.
 
-def resumed(spark: SparkSession, path: str, build: Callable[[], DataFrame], reuse: bool = True) -> DataFrame:
-    """The finished stage at ``path``, or that of ``build()``, which is called only if needed."""
-    if not (reuse and path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")):
-        return materialize(build(), path)
+    ``inputs`` is the ``fingerprint`` of all that the stage is made from. It is
+    kept in the stage's folder once the stage is complete, so a stage of other
+    inputs, or one that a stopped job left behind, is built again.
+    """
+    mark = f"{path.rstrip('/')}/_inputs-{inputs}"
+    if not (reuse and path_exists(spark, mark)):
+        stage = materialize(build(), path)
+        hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(mark)
+        hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(hpath).close()
+        return stage
     return spark.read.parquet(path)
 
 
@@ -133,12 +146,12 @@ def write_features(features: DataFrame, path: str, shards: int | None = None,
                    collection: bool = True) -> str:
     """Write GeoJSON features (one JSON text per row in column ``feature``).
 
-    With ``collection`` every output part (one per shard) is one
-    FeatureCollection, streamed batch by batch; otherwise JSON lines.
+    With ``collection`` every output part is one FeatureCollection with a line
+    for each feature, streamed batch by batch; otherwise JSON lines. Without a
+    number of ``shards``, parts are as large as adaptive execution advises.
     """
     df = features.select("feature")
-    if shards:
-        df = df.repartition(shards)
+    df = df.repartition(shards) if shards else df.hint("rebalance")
     if collection:
         df = df.mapInPandas(_collections, "value string")
     else:
@@ -147,12 +160,15 @@ def write_features(features: DataFrame, path: str, shards: int | None = None,
     return path
 
 
-def read_features(spark: SparkSession, path: str, collection: bool = True) -> DataFrame:
-    """Read written features back as rows with ``properties`` and ``geometry``."""
-    if collection:
-        docs = spark.read.option("multiLine", True).json(path)
-        return docs.select(F.explode("features").alias("f")).select("f.*")
-    return spark.read.json(path)
+def read_features(spark: SparkSession, path: str, properties: str, coordinates: str) -> DataFrame:
+    """Read written features back as rows with ``properties`` and ``geometry``.
+
+    ``properties`` lists their names and types, ``coordinates`` is a type. Files are
+    read by line, so a large collection spreads over tasks.
+    """
+    schema = f"type string, properties struct<{properties}>, geometry struct<type:string,coordinates:{coordinates}>"
+    feature = F.from_json(F.ltrim("value", F.lit(",")), schema)
+    return spark.read.text(path).select(feature.alias("f")).filter("f.type = 'Feature'").select("f.properties", "f.geometry")
 
 
 def feature_json(properties: dict[str, F.Column], geometry_type: str,

@@ -2,10 +2,15 @@
 
 import random
 
+import pytest
+
+from railfit.operators import components
 from railfit.operators.components import connected_components
 
 
-def test_components(spark):
+@pytest.mark.parametrize("busy", [1000, 5])
+def test_components(spark, monkeypatch, busy):
+    monkeypatch.setattr(components, "BUSY_EDGES", busy)
     rng = random.Random(3)
     edges = [(i, i + 1) for i in range(100, 160)] + [(200, i) for i in range(201, 260)]
     edges += [(rng.randrange(40), rng.randrange(40)) for _ in range(25)] + [(7, 7), (300, 300)]

@@ -127,12 +127,11 @@ def test_register_job_sets_rejects_aside_and_restarts(spark, tables, tmp_path):
     assert _rows(jobs.register_map_job(spark, tables, str(tmp_path))) == expected
     assert [r.op_id for r in spark.read.parquet(f"{tmp_path}/quarantine/points").collect()] == ["d"]
     assert [r.tracks[0].params[0].value for r in spark.read.parquet(f"{tmp_path}/quarantine/sections").collect()] == ["wide"]
-    # With empty inputs, finished stages still give the old result; without them nothing is left.
+    # Finished stages count for the tables that they were made from only.
     empty = str(tmp_path / "empty")
     for name in ("op_points", "line_sections", "gauge_codes", "gauge_shapes"):
         spark.createDataFrame([], SCHEMAS[name]).write.parquet(f"{empty}/{name}.parquet")
-    assert _rows(jobs.register_map_job(spark, empty, str(tmp_path))) == expected
-    assert _rows(jobs.register_map_job(spark, empty, str(tmp_path), resume=False)) == []
+    assert _rows(jobs.register_map_job(spark, empty, str(tmp_path))) == []
 
 
 def test_repeated_merge_changes_nothing(spark, tmp_path):

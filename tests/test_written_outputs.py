@@ -13,7 +13,7 @@ from railfit.operators.joins import number_within_groups
 from railfit.operators.network import hex_speeds
 from railfit.plans import jobs, queries
 from railfit.session import run_folder
-from railfit.sinks.files import read_csv, resumed, write_csv
+from railfit.sinks.files import feature_json, fingerprint, read_csv, read_features, resumed, write_csv, write_features
 
 
 def test_csv_keeps_spaces_quotes_and_lists(spark):
@@ -31,16 +31,29 @@ def test_crosswalk_csv_reads_back_unchanged(spark):
     assert sorted(map(tuple, got)) == [(" LR2", "ABC"), (" LR2", "DEF "), ("LR1 ", "ABC")]
 
 
-def test_finished_stage_is_not_built_again(spark):
-    path, calls = run_folder(spark, "stage"), []
+def test_finished_stage_is_built_again_for_other_inputs_only(spark):
+    table, path, calls = run_folder(spark, "table"), run_folder(spark, "stage"), []
 
-    def build():
-        calls.append(1)
-        return spark.range(3)
+    def run(**options):
+        def build():
+            calls.append(1)
+            return spark.read.parquet(table)
+        return resumed(spark, path, build, fingerprint(spark, [table], "parameter"), **options).count()
 
-    assert [resumed(spark, path, build).count() for _ in range(2)] == [3, 3] and len(calls) == 1
-    resumed(spark, path, build, reuse=False)
-    assert len(calls) == 2
+    spark.range(3).write.parquet(table)
+    assert [run(), run()] == [3, 3] and len(calls) == 1
+    spark.range(2).write.mode("append").parquet(table)
+    assert [run(), run()] == [5, 5] and len(calls) == 2
+    assert run(reuse=False) == 5 and len(calls) == 3
+    assert fingerprint(spark, [table], "parameter") != fingerprint(spark, [table], "other")
+
+
+def test_features_of_one_collection_are_read_by_line(spark):
+    made = spark.range(50).select(feature_json({"name": F.col("id").cast("string")}, "Point", F.array(F.col("id"))).alias("feature"))
+    for options in ({"shards": 1}, {}, {"collection": False}):
+        path = write_features(made, run_folder(spark, "features"), **options)
+        back = read_features(spark, path, "name:string", "array<double>").select("properties.name", "geometry.coordinates")
+        assert sorted((int(r.name), r.coordinates) for r in back.collect()) == [(i, [float(i)]) for i in range(50)]
 
 
 @pytest.mark.parametrize("line, fields", [

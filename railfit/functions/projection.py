@@ -3,10 +3,12 @@
 The grid is a transverse Mercator projection of the OSGB36 datum on the Airy
 1830 ellipsoid. Eastings and northings go back to OSGB36 latitude and
 longitude by the inverse series of the Ordnance Survey's published guide to
-coordinate systems in Great Britain (the iteration for the footpoint
-latitude is unrolled), then to WGS84 by the guide's seven-parameter Helmert
-shift through Cartesian coordinates. The Helmert step is good to a few
-metres, like any datum shift without the national grid correction files.
+coordinate systems in Great Britain, then to WGS84 by the guide's seven-parameter
+Helmert shift through Cartesian coordinates. Both latitudes that are usually found
+by iteration have closed forms here: the footpoint latitude is a series in the
+rectifying latitude, and Bowring's formula gives the latitude of a Cartesian point;
+both are good to less than a millimetre. The Helmert step is good to a few metres,
+like any datum shift without the national grid correction files.
 
 The functions work on Spark columns, so they can run on a row's columns or
 inside ``transform`` over an array of vertices (no shuffle, no Python).
@@ -58,87 +60,91 @@ OSGB36_TO_WGS84 = Helmert(tx=446.448, ty=-125.157, tz=542.060,
 WGS84_A = 6378137.0
 WGS84_B = 6356752.314245
 
-_FOOTPOINT_STEPS = 6
-_LATITUDE_STEPS = 4
 
 
-def _lit(v: float) -> Column:
-    return F.lit(float(v))
+def _steps(line: Column, *steps) -> Column:
+    """Apply functions from a struct to named columns to each element, one after another.
 
+    A value that a step needs several times is a field made by the step before it,
+    so it is computed once.
+    """
+    for step in steps:
+        line = F.transform(line, lambda p: F.struct(*[c.alias(name) for name, c in step(p).items()]))
+    return line
+
+
+def _rectifying(g: TransverseMercator) -> tuple[float, float]:
+    """(metres of meridian per radian of rectifying latitude, metres from the equator to the grid's origin)."""
+    n, phi = (g.a - g.b) / (g.a + g.b), math.radians(g.lat0_deg)
+    radius = g.a / (1 + n) * (1 + n ** 2 / 4 + n ** 4 / 64)
+    waves = (-3 / 2 * n + 9 / 16 * n ** 3, 15 / 16 * n ** 2 - 15 / 32 * n ** 4, -35 / 48 * n ** 3, 315 / 512 * n ** 4)
+    return radius, radius * (phi + sum(w * math.sin(2 * k * phi) for k, w in enumerate(waves, 1)))
+
+
+def _to_geodetic(g: TransverseMercator):
+    """Steps from grid points to ``lat`` and ``lon`` in radians on the grid's ellipsoid."""
+    e2, n = 1 - (g.b / g.a) ** 2, (g.a - g.b) / (g.a + g.b)
+    radius, origin = _rectifying(g)
+    waves = (3 / 2 * n - 27 / 32 * n ** 3, 21 / 16 * n ** 2 - 55 / 32 * n ** 4, 151 / 96 * n ** 3, 1097 / 512 * n ** 4)
 
-def _meridional_arc(phi: Column, g: TransverseMercator) -> Column:
-    n = (g.a - g.b) / (g.a + g.b)
-    phi0 = math.radians(g.lat0_deg)
-    d, s = phi - _lit(phi0), phi + _lit(phi0)
-    return _lit(g.b * g.scale) * (
-        _lit(1 + n + 1.25 * n ** 2 + 1.25 * n ** 3) * d
-        - _lit(3 * n + 3 * n ** 2 + 21 / 8 * n ** 3) * F.sin(d) * F.cos(s)
-        + _lit(15 / 8 * n ** 2 + 15 / 8 * n ** 3) * F.sin(2 * d) * F.cos(2 * s)
-        - _lit(35 / 24 * n ** 3) * F.sin(3 * d) * F.cos(3 * s))
+    def rectifying(p):
+        return {"de": p["x"] - g.false_easting,
+                "mu": (p["y"] - (g.false_northing - origin * g.scale)) / (radius * g.scale)}
 
+    def footpoint(p):
+        return {"de": p["de"], "phi": p["mu"] + sum(F.sin(p["mu"] * (2 * k)) * w for k, w in enumerate(waves, 1))}
 
-def footpoint_latitude_step(phi: Column, northing: Column, g: TransverseMercator) -> Column:
-    """One Newton-like step of the footpoint latitude iteration."""
-    return phi + (northing - _lit(g.false_northing) - _meridional_arc(phi, g)) / _lit(g.a * g.scale)
+    def curvature(p):
+        return {"de": p["de"], "phi": p["phi"], "t": F.tan(p["phi"]),
+                "w": 1 - F.pow(F.sin(p["phi"]), 2) * e2}
 
+    def offset(p):  # q: easting in radii of curvature, r: ratio of the two radii
+        return {"phi": p["phi"], "t": p["t"], "t2": p["t"] * p["t"], "r": p["w"] / (1 - e2),
+                "q": p["de"] * F.sqrt(p["w"]) / (g.a * g.scale)}
 
-def footpoint_latitude_start(northing: Column, g: TransverseMercator) -> Column:
-    return (northing - _lit(g.false_northing)) / _lit(g.a * g.scale) + _lit(math.radians(g.lat0_deg))
+    def squares(p):
+        return {"phi": p["phi"], "t": p["t"], "t2": p["t2"], "r": p["r"], "q": p["q"], "q2": p["q"] * p["q"]}
 
+    def geodetic(p):
+        t2, r, q2 = p["t2"], p["r"], p["q2"]
+        north = q2 * (0.5 - q2 * ((t2 * 3 + r + 4 - t2 * (r - 1) * 9) / 24 - q2 * (61 + t2 * (90 + t2 * 45)) / 720))
+        east = 1 - q2 * ((r + t2 * 2) / 6 - q2 * ((5 + t2 * (28 + t2 * 24)) / 120
+                                                 - q2 * (61 + t2 * (662 + t2 * (1320 + t2 * 720))) / 5040))
+        return {"lat": p["phi"] - p["t"] * r * north,
+                "lon": p["q"] * F.sqrt(1 + t2) * east + math.radians(g.lon0_deg)}
 
-def inverse_tm(phi1: Column, easting: Column, g: TransverseMercator):
-    """(lat, lon) in radians on the grid's ellipsoid from the footpoint latitude."""
-    e2 = (g.a ** 2 - g.b ** 2) / g.a ** 2
-    sin1 = F.sin(phi1)
-    w = _lit(1.0) - _lit(e2) * sin1 * sin1
-    nu = _lit(g.a * g.scale) / F.sqrt(w)
-    rho = _lit(g.a * g.scale * (1 - e2)) / F.pow(w, 1.5)
-    eta2 = nu / rho - _lit(1.0)
-    t = F.tan(phi1)
-    t2 = t * t
-    t4 = t2 * t2
-    sec = _lit(1.0) / F.cos(phi1)
-    de = easting - _lit(g.false_easting)
-    vii = t / (_lit(2.0) * rho * nu)
-    viii = t / (_lit(24.0) * rho * F.pow(nu, 3)) * (_lit(5.0) + _lit(3.0) * t2 + eta2
-                                                    - _lit(9.0) * t2 * eta2)
-    ix = t / (_lit(720.0) * rho * F.pow(nu, 5)) * (_lit(61.0) + _lit(90.0) * t2 + _lit(45.0) * t4)
-    x = sec / nu
-    xi = sec / (_lit(6.0) * F.pow(nu, 3)) * (nu / rho + _lit(2.0) * t2)
-    xii = sec / (_lit(120.0) * F.pow(nu, 5)) * (_lit(5.0) + _lit(28.0) * t2 + _lit(24.0) * t4)
-    xiia = sec / (_lit(5040.0) * F.pow(nu, 7)) * (_lit(61.0) + _lit(662.0) * t2
-                                                  + _lit(1320.0) * t4 + _lit(720.0) * t4 * t2)
-    lat = phi1 - vii * F.pow(de, 2) + viii * F.pow(de, 4) - ix * F.pow(de, 6)
-    lon = (_lit(math.radians(g.lon0_deg)) + x * de - xi * F.pow(de, 3)
-           + xii * F.pow(de, 5) - xiia * F.pow(de, 7))
-    return lat, lon
+    return rectifying, footpoint, curvature, offset, squares, geodetic
 
 
-def geodetic_to_cartesian(lat: Column, lon: Column, a: float, b: float):
-    e2 = (a ** 2 - b ** 2) / a ** 2
-    nu = _lit(a) / F.sqrt(_lit(1.0) - _lit(e2) * F.sin(lat) * F.sin(lat))
-    return (nu * F.cos(lat) * F.cos(lon), nu * F.cos(lat) * F.sin(lon),
-            _lit(1 - e2) * nu * F.sin(lat))
+def _shifted(g: TransverseMercator, h: Helmert):
+    """Steps from ``lat`` and ``lon`` on the grid's ellipsoid to WGS84 degrees."""
+    e2, sec = 1 - (g.b / g.a) ** 2, math.pi / (180 * 3600)
+    rx, ry, rz, s1 = h.rx_sec * sec, h.ry_sec * sec, h.rz_sec * sec, 1 + h.s_ppm * 1e-6
+    own_e2, other_e2 = 1 - (WGS84_B / WGS84_A) ** 2, (WGS84_A / WGS84_B) ** 2 - 1
 
+    def radius(p):
+        return {"sin": F.sin(p["lat"]), "cos": F.cos(p["lat"]), "lon": p["lon"],
+                "nu": g.a / F.sqrt(1 - F.pow(F.sin(p["lat"]), 2) * e2)}
 
-def helmert(x: Column, y: Column, z: Column, h: Helmert):
-    sec = math.pi / (180 * 3600)
-    rx, ry, rz = h.rx_sec * sec, h.ry_sec * sec, h.rz_sec * sec
-    s1 = 1 + h.s_ppm * 1e-6
-    return (_lit(h.tx) + _lit(s1) * x - _lit(rz) * y + _lit(ry) * z,
-            _lit(h.ty) + _lit(rz) * x + _lit(s1) * y - _lit(rx) * z,
-            _lit(h.tz) - _lit(ry) * x + _lit(rx) * y + _lit(s1) * z)
+    def cartesian(p):
+        flat = p["nu"] * p["cos"]
+        return {"x": flat * F.cos(p["lon"]), "y": flat * F.sin(p["lon"]), "z": p["nu"] * p["sin"] * (1 - e2)}
 
+    def helmert(p):
+        x, y, z = p["x"], p["y"], p["z"]
+        return {"x": x * s1 - y * rz + z * ry + h.tx, "y": x * rz + y * s1 - z * rx + h.ty,
+                "z": y * rx - x * ry + z * s1 + h.tz}
 
-def latitude_start(x: Column, y: Column, z: Column, a: float, b: float) -> Column:
-    e2 = (a ** 2 - b ** 2) / a ** 2
-    return F.atan2(z, F.sqrt(x * x + y * y) * _lit(1 - e2))
+    def reduced(p):
+        flat = F.sqrt(p["x"] * p["x"] + p["y"] * p["y"])
+        return {"lon": F.atan2(p["y"], p["x"]), "z": p["z"], "flat": flat, "beta": F.atan2(p["z"] * WGS84_A, flat * WGS84_B)}
 
+    def degrees(p):
+        return {"x": F.degrees(p["lon"]), "y": F.degrees(F.atan2(
+            p["z"] + F.pow(F.sin(p["beta"]), 3) * (other_e2 * WGS84_B),
+            p["flat"] - F.pow(F.cos(p["beta"]), 3) * (own_e2 * WGS84_A)))}
 
-def latitude_step(phi: Column, x: Column, y: Column, z: Column, a: float, b: float) -> Column:
-    e2 = (a ** 2 - b ** 2) / a ** 2
-    nu = _lit(a) / F.sqrt(_lit(1.0) - _lit(e2) * F.sin(phi) * F.sin(phi))
-    return F.atan2(z + _lit(e2) * nu * F.sin(phi), F.sqrt(x * x + y * y))
+    return radius, cartesian, helmert, reduced, degrees
 
 
 def grid_to_wgs84_line(line: Column, g: TransverseMercator = NATIONAL_GRID,
@@ -146,52 +152,11 @@ def grid_to_wgs84_line(line: Column, g: TransverseMercator = NATIONAL_GRID,
     """Reproject an array of grid points (x = easting, y = northing) to WGS84.
 
     Returns ``array<struct<x: longitude, y: latitude>>`` in degrees, same
-    length and order. Each stage is its own ``transform`` so expression
-    trees stay small.
+    length and order.
     """
-    cur = F.transform(line, lambda p: F.struct(
-        p["x"].alias("e"), p["y"].alias("n"),
-        footpoint_latitude_start(p["y"], g).alias("phi")))
-    for _ in range(_FOOTPOINT_STEPS):
-        cur = F.transform(cur, lambda p: F.struct(
-            p["e"].alias("e"), p["n"].alias("n"),
-            footpoint_latitude_step(p["phi"], p["n"], g).alias("phi")))
-
-    def to_osgb(p):
-        lat, lon = inverse_tm(p["phi"], p["e"], g)
-        return F.struct(lat.alias("lat"), lon.alias("lon"))
-
-    cur = F.transform(cur, to_osgb)
-
-    def to_cartesian(p):
-        x, y, z = geodetic_to_cartesian(p["lat"], p["lon"], g.a, g.b)
-        x2, y2, z2 = helmert(x, y, z, h)
-        return F.struct(x2.alias("X"), y2.alias("Y"), z2.alias("Z"))
-
-    cur = F.transform(cur, to_cartesian)
-    cur = F.transform(cur, lambda p: F.struct(
-        p["X"].alias("X"), p["Y"].alias("Y"), p["Z"].alias("Z"),
-        latitude_start(p["X"], p["Y"], p["Z"], WGS84_A, WGS84_B).alias("phi")))
-    for _ in range(_LATITUDE_STEPS):
-        cur = F.transform(cur, lambda p: F.struct(
-            p["X"].alias("X"), p["Y"].alias("Y"), p["Z"].alias("Z"),
-            latitude_step(p["phi"], p["X"], p["Y"], p["Z"], WGS84_A, WGS84_B).alias("phi")))
-    return F.transform(cur, lambda p: F.struct(
-        F.degrees(F.atan2(p["Y"], p["X"])).alias("x"), F.degrees(p["phi"]).alias("y")))
+    return _steps(line, *_to_geodetic(g), *_shifted(g, h))
 
 
 def grid_to_osgb36_line(line: Column, g: TransverseMercator = NATIONAL_GRID) -> Column:
     """Grid points to OSGB36 (x = longitude, y = latitude) in degrees, no datum shift."""
-    cur = F.transform(line, lambda p: F.struct(
-        p["x"].alias("e"), p["y"].alias("n"),
-        footpoint_latitude_start(p["y"], g).alias("phi")))
-    for _ in range(_FOOTPOINT_STEPS):
-        cur = F.transform(cur, lambda p: F.struct(
-            p["e"].alias("e"), p["n"].alias("n"),
-            footpoint_latitude_step(p["phi"], p["n"], g).alias("phi")))
-
-    def to_deg(p):
-        lat, lon = inverse_tm(p["phi"], p["e"], g)
-        return F.struct(F.degrees(lon).alias("x"), F.degrees(lat).alias("y"))
-
-    return F.transform(cur, to_deg)
+    return _steps(line, *_to_geodetic(g), lambda p: {"x": F.degrees(p["lon"]), "y": F.degrees(p["lat"])})

@@ -6,7 +6,8 @@ et al.), so any ``K + W - 1 = 13`` words that a document shares with a
 benchmark item keep at least one common fingerprint. Fingerprints are joined,
 and each match is extended word by word in both directions; only a run of 13
 equal words counts. An item shorter than 13 words is one fingerprint of its
-own length.
+own length. Equal fingerprints with equal words around them extend alike, so a text
+joins with one for all its places: a word repeated 100,000 times is a few rows.
 
 Document fingerprints that no item can have are dropped before they leave the
 Python worker, by a bitmap of fixed size over the benchmark's hashes. The
@@ -29,10 +30,11 @@ W = SPAN - K + 1
 FILTER_BITS = 22  # the bitmap has 2**22 bits: 512 KB
 
 _BASE, _STEP = 0x9E3779B97F4A7C15, np.uint64(0xD6E8FEB86659FD93)
-_ANCHOR = pa.struct([("need", pa.int32()), ("hash", pa.int64()), ("at", pa.int32()),
+_ANCHOR = pa.struct([("need", pa.int32()), ("hash", pa.int64()),
+                     ("runs", pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))),
                      ("before", pa.list_(pa.string())), ("words", pa.string()),
                      ("after", pa.list_(pa.string()))])
-_ANCHOR_DDL = ("array<struct<need:int,hash:bigint,at:int,before:array<string>,words:string,"
+_ANCHOR_DDL = ("array<struct<need:int,hash:bigint,runs:array<struct<first:int,last:int>>,before:array<string>,words:string,"
                "after:array<string>>>")
 
 
@@ -70,7 +72,9 @@ def _anchors(column: pa.Array, short: list[int] | None, keep: np.ndarray | None)
 
     ``short`` lists the lengths under SPAN at which every run of words is a
     fingerprint; None takes each text as a benchmark item instead, whose
-    length decides. ``keep`` is the bitmap of hashes to keep.
+    length decides. ``keep`` is the bitmap of hashes to keep. Places with the same
+    words around are one fingerprint with several ``runs``; places in a run are so
+    near each other that their matches leave no gap.
     """
     for _, data, offsets in text_blocks(column):
         starts, ends = word_bounds(IS_WORD[data], offsets)
@@ -78,7 +82,7 @@ def _anchors(column: pa.Array, short: list[int] | None, keep: np.ndarray | None)
         first = np.searchsorted(starts, offsets)
         counts = np.diff(first)
         text_of = np.repeat(np.arange(len(counts)), counts)
-        found: list[list] = [[] for _ in counts]
+        found: list[dict] = [{} for _ in counts]
         lengths = sorted({int(c) for c in counts if 0 < c < SPAN}) if short is None else short
         for need in [*lengths, SPAN]:
             k = min(need, K) if need == SPAN else need
@@ -98,11 +102,15 @@ def _anchors(column: pa.Array, short: list[int] | None, keep: np.ndarray | None)
                 t = int(text_of[i])
                 lo, hi = max(first[t], i - need + k), min(first[t + 1], i + need)
                 w = [data[a:b].tobytes().lower().decode() for a, b in zip(starts[lo:hi], ends[lo:hi])]
-                m = i - lo
-                found[t].append({"need": need, "hash": int(hashes[i].view(np.int64)),
-                                 "at": int(i - first[t]), "before": w[:m][::-1],
-                                 "words": " ".join(w[m:m + k]), "after": w[m + k:]})
-        yield counts, found
+                m, at = int(i - lo), int(i - first[t])
+                anchor = found[t].setdefault((need, m, " ".join(w)), {
+                    "need": need, "hash": int(hashes[i].view(np.int64)), "runs": [], "before": w[:m][::-1],
+                    "words": " ".join(w[m:m + k]), "after": w[m + k:]})
+                if anchor["runs"] and at - anchor["runs"][-1]["last"] <= need:
+                    anchor["runs"][-1]["last"] = at
+                else:
+                    anchor["runs"].append({"first": at, "last": at})
+        yield counts, [list(anchors.values()) for anchors in found]
 
 
 def _scan(texts: DataFrame, key: str, text: str, short: list[int] | None, bitmap) -> DataFrame:
@@ -164,15 +172,16 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame, doc_id: str = "do
     theirs = entries.select("item", "need", "hash", "words", F.col("before").alias("item_before"),
                             F.col("after").alias("item_after"))
     matched = scanned.select("row", F.inline("anchors")).join(theirs, ["need", "hash", "words"])
-    runs = matched.select(
-        "row", "item", "need", "at", _equal_run("before", "item_before").alias("left"),
+    extended = matched.select(
+        "row", "item", "need", "runs", _equal_run("before", "item_before").alias("left"),
         (_equal_run("after", "item_after")
          + F.when(F.col("need") == SPAN, K).otherwise(F.col("need"))).alias("right"),
     ).filter(F.col("left") + F.col("right") >= F.col("need"))
-    span = F.struct((F.col("at") - F.col("left")).alias("start"),
-                    (F.col("at") + F.col("right")).alias("end"))
-    hits = runs.groupBy("row").agg(F.array_sort(F.collect_set(span)).alias("spans"),
-                                   F.collect_set("item").alias("item_ids"))
+    spans = F.transform("runs", lambda r: F.struct((r["first"] - F.col("left")).alias("start"),
+                                                   (r["last"] + F.col("right")).alias("end")))
+    hits = extended.groupBy("row").agg(
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set(spans)))).alias("spans"),
+        F.collect_set("item").alias("item_ids"))
     covered = F.aggregate(
         "spans", F.struct(F.lit(0).alias("n"), F.lit(0).alias("upto")),
         lambda s, x: F.struct((s["n"] + F.greatest(F.lit(0), x["end"] - F.greatest(s["upto"], x["start"])))

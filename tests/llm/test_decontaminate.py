@@ -55,3 +55,13 @@ def test_empty_tables(spark):
     assert find_benchmark_passages(docs, items).count() == 0
     one = spark.createDataFrame([(1, "some words")], "doc_id long, text string")
     assert [r.n_hit for r in find_benchmark_passages(one, items).collect()] == [0]
+
+
+def test_repetitive_texts(spark):
+    item = "x y " + "again " * 10_000 + "z"
+    docs = ["again " * 100_000, "y " + "again " * 5 + "z " + "again " * 11, "tick tock " * 3000 + "x y " + "again " * 30]
+    items = [(1, item), (2, "tick tock " * 400)]
+    got = find_benchmark_passages(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"),
+                                  spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {r.doc_id: (r.n_words, r.n_hit, sorted(r.item_ids)) for r in got} == {
+        0: (100_000, 100_000, [1]), 1: (18, 0, []), 2: (6032, 6032, [1, 2])}

@@ -11,23 +11,18 @@ walking one label's network in one process:
    a node through one end, leave through its partner end. Directed edges form
    chains (paths or cycles); every undirected edge appears in exactly two
    mirrored chains.
-3. Pointer doubling finds, for every chain, its smallest edge (the chain's
-   key element) in O(log L) rounds. Of each mirrored pair, the chain that
-   runs its key edge forward is kept; the link into the key element is cut,
-   so cycles open there.
-4. Pointer doubling again ranks every element by its distance to the end of
-   its chain; the points are then collected in order per chain.
-
-Each round is a self-join of the element table, written to the shared
-checkpoint folder and read back to cut lineage. A trail is one row; a caller may
-set ``max_edges`` to split longer ones into consecutive pieces, which still use
-every edge exactly once.
+3. All chains are ranked together by list contraction (``chains.py``), which gives
+   each edge its distance to the end of its chain and the chain's smallest edge. Of
+   each mirrored pair, the chain that runs this edge forward is kept; a ring opens
+   before it.
+4. The points are collected in order per chain.
+
+A trail is one row; a caller may set ``max_edges`` to split longer ones into
+consecutive pieces, which still use every edge exactly once.
 """
 
 from __future__ import annotations
 
-import uuid
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -35,40 +30,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from railfit.functions.geometry import POINT_TYPE, squared_step_sum
+from railfit.operators.chains import rank_chains
 from railfit.operators.joins import number_within_groups
-from railfit.session import checkpoint_root
+from railfit.sinks.files import store_stage
 
 COORDS = ["latitude_start", "longitude_start", "latitude_end", "longitude_end"]
 
 
-class _Scratch:
-    """Numbered Parquet stages of one stitching run, under the checkpoint folder.
-
-    Every pointer-doubling round is written and read back: that cuts the
-    lineage and gives the planner real sizes (a checkpointed frame keeps the
-    size estimate of the plan it replaced, which would square every round).
-    A round's folder is removed once the next round is written; the run made
-    it and nothing reads it any more.
-    """
-
-    def __init__(self, spark):
-        self.spark = spark
-        root = checkpoint_root(spark).rstrip("/")
-        self.root = f"{root}/railfit-trails-{uuid.uuid4().hex[:12]}"
-        self.n = 0
-
-    def put(self, df: DataFrame) -> tuple[DataFrame, str]:
-        self.n += 1
-        path = f"{self.root}/{self.n}"
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path), path
-
-    def remove(self, path: str) -> None:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
-
-
 def _directed_elements(edges: DataFrame) -> DataFrame:
     """code = 2*eid + dir (dir 0: a->b), with the code of its successor."""
     ends = (edges.select("gauge_label", F.col("a").alias("node"), "eid", F.lit(0).alias("side"))
@@ -95,59 +63,6 @@ def _directed_elements(edges: DataFrame) -> DataFrame:
         F.when(F.col("peid").isNotNull(), F.col("peid") * 2 + F.col("pside")).alias("succ"))
 
 
-def _chain_keys(elements: DataFrame, scratch: _Scratch) -> DataFrame:
-    """Add ``key``: code of the smallest-edge element of each element's chain."""
-    state, path = scratch.put(elements.select(
-        "code", "succ", F.col("succ").alias("nxt"),
-        F.struct((F.col("code") / 2).cast("long").alias("eid"), F.col("code")).alias("m")))
-    first = path
-    while True:
-        moving = state.filter(F.col("nxt").isNotNull())
-        still = state.filter(F.col("nxt").isNull())
-        other = state.select(F.col("code").alias("_oc"), F.col("nxt").alias("_on"),
-                             F.col("m").alias("_om"))
-        stepped = moving.join(other, moving["nxt"] == other["_oc"], "inner").select(
-            "code", "succ", F.col("_on").alias("nxt"), F.least("m", "_om").alias("m"),
-            (F.col("_om") < F.col("m")).alias("_changed"))
-        nxt_state, nxt_path = scratch.put(
-            stepped.unionByName(still.withColumn("_changed", F.lit(False))))
-        if path != first:
-            scratch.remove(path)
-        path = nxt_path
-        changed = nxt_state.filter("_changed").limit(1).count()
-        state = nxt_state.drop("_changed")
-        if changed == 0:
-            break
-    mirror = state.select((F.col("code").bitwiseXOR(F.lit(1))).alias("code"),
-                          F.col("m").alias("_mm"))
-    both = state.join(mirror, "code")
-    key = F.when(F.col("m.eid") <= F.col("_mm.eid"), F.col("m.code")) \
-        .otherwise(F.col("_mm.code").bitwiseXOR(F.lit(1)))
-    return both.select("code", "succ", key.alias("key"))
-
-
-def _rank_to_tail(elements: DataFrame, scratch: _Scratch) -> DataFrame:
-    """Add ``tail`` (last element of the chain) and ``dist`` (steps to it)."""
-    state, path = scratch.put(elements.select(
-        "code", F.coalesce("succ", "code").alias("to"),
-        F.when(F.col("succ").isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("long").alias("dist"),
-        F.col("succ").isNull().alias("fin")))
-    while True:
-        moving = state.filter(~F.col("fin"))
-        if moving.limit(1).count() == 0:
-            break
-        done = state.filter("fin")
-        other = state.select(F.col("code").alias("_oc"), F.col("to").alias("_ot"),
-                             F.col("dist").alias("_od"), F.col("fin").alias("_of"))
-        stepped = moving.join(other, moving["to"] == other["_oc"], "inner").select(
-            "code", F.col("_ot").alias("to"), (F.col("dist") + F.col("_od")).alias("dist"),
-            F.col("_of").alias("fin"))
-        state, nxt_path = scratch.put(stepped.unionByName(done))
-        scratch.remove(path)
-        path = nxt_path
-    return state.select("code", F.col("to").alias("tail"), "dist")
-
-
 def stitch_trails(segments: DataFrame, max_edges: int | None = None) -> DataFrame:
     """Chain each label's segments into trails that use every edge once.
 
@@ -155,29 +70,22 @@ def stitch_trails(segments: DataFrame, max_edges: int | None = None) -> DataFram
     row per edge). Output: gauge_label, trail_id, line (points x = lon,
     y = lat), value (the label's area_m2), weight (sum of squared steps).
     """
-    scratch = _Scratch(segments.sparkSession)
-    edges, _ = scratch.put(segments.select(
+    edges = store_stage(segments.select(
         "gauge_label",
         F.struct(F.col("longitude_start").alias("x"), F.col("latitude_start").alias("y")).alias("a"),
         F.struct(F.col("longitude_end").alias("x"), F.col("latitude_end").alias("y")).alias("b"),
         F.col("area_m2").alias("value"))
-        .withColumn("eid", F.monotonically_increasing_id()))
-    elements, _ = scratch.put(_directed_elements(edges))
-    keyed, _ = scratch.put(_chain_keys(elements, scratch))
-    kept = keyed.filter(F.col("key") % 2 == 0).select(
-        "code", F.when(F.col("succ") == F.col("key"), F.lit(None).cast("long"))
-        .otherwise(F.col("succ")).alias("succ"))
-    ranked = _rank_to_tail(kept, scratch)
-    steps = (ranked.join(elements.select("code", "gauge_label"), "code")
-             .withColumn("eid", (F.col("code") / 2).cast("long"))
-             .join(edges.select("eid", "a", "b", "value"), "eid")
+        .withColumn("eid", F.monotonically_increasing_id()), "trails")
+    # Of a chain and its mirror image, one has its smallest edge forward.
+    ranked = rank_chains(_directed_elements(edges)).filter(F.col("least") % 2 == 0)
+    steps = (ranked.withColumn("eid", F.shiftright("code", 1)).join(edges, "eid")
              .withColumn("_fwd", F.col("code") % 2 == 0)
-             .select("gauge_label", "code", "tail", "dist", "value",
+             .select("gauge_label", "code", "chain", "dist", "value",
                      F.when(F.col("_fwd"), F.col("a")).otherwise(F.col("b")).alias("p"),
                      F.when(F.col("_fwd"), F.col("b")).otherwise(F.col("a")).alias("q"))
              .withColumn("piece", F.lit(0) if max_edges is None
                          else (F.col("dist") / max_edges).cast("long")))
-    trails = steps.groupBy("gauge_label", "tail", "piece").agg(
+    trails = steps.groupBy("gauge_label", "chain", "piece").agg(
         F.sort_array(F.collect_list(F.struct((-F.col("dist")).alias("k"), F.col("p").alias("p"))))
         .alias("_starts"),
         F.min_by("q", "dist").alias("_end"),

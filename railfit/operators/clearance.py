@@ -120,6 +120,37 @@ def clearance_rollup(table: DataFrame, crosswalk: DataFrame,
         F.coalesce(F.bool_or(c), F.lit(False)).alias(c) for c in FLAG_COLUMNS])
 
 
+def clearance_doubts(table: DataFrame, crosswalk: DataFrame, links: DataFrame,
+                     accept: Sequence[str] = ("Y",)) -> DataFrame:
+    """ELRs and classes that ``clearance_rollup`` clears although some cell says 'N'.
+
+    ``cleared``, ``refused`` and ``other`` count the cells of the ELR's rows,
+    ``refused_pages`` are those to check, and ``length_m`` is the length of the ELR's
+    different centre lines in grid metres. Cells are counted per route before routes
+    meet their ELRs.
+    """
+    cells = F.explode(F.array(*[F.struct(F.lit(n).alias("gauge_label"), F.col(c).alias("cell"))
+                                for c, n in zip(FLAG_COLUMNS, FLAG_LABELS)])).alias("c")
+    accepted = F.coalesce(F.col("cell").isin(list(accept)), F.lit(False))
+    refused = F.coalesce(F.col("cell") == "N", F.lit(False))
+    per_route = (table.select("line_of_route", "page_path", cells)
+                 .select("line_of_route", "page_path", "c.gauge_label", "c.cell")
+                 .groupBy("line_of_route", "gauge_label").agg(
+                     F.count_if(accepted).alias("cleared"), F.count_if(refused).alias("refused"),
+                     F.count_if(~accepted & ~refused).alias("other"),
+                     F.collect_set(F.when(refused, F.col("page_path"))).alias("pages")))
+    doubts = (per_route.join(crosswalk, "line_of_route").groupBy("elr", "gauge_label").agg(
+        *[F.sum(c).alias(c) for c in ("cleared", "refused", "other")],
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("pages")))).alias("refused_pages"))
+        .filter("cleared > 0 and refused > 0"))
+    steps = F.transform(step_pairs(parse_linestring_wkt(F.col("link_wkt"))),
+                        lambda s: F.hypot(s["b"]["x"] - s["a"]["x"], s["b"]["y"] - s["a"]["y"]))
+    lengths = (links.select("elr", "link_wkt").distinct()
+               .withColumn("length_m", F.aggregate(steps, F.lit(0.0), lambda total, step: total + step))
+               .groupBy("elr").agg(F.sum("length_m").alias("length_m")))
+    return doubts.join(lengths, "elr", "left").fillna(0.0, ["length_m"])
+
+
 def flag_labels():
     """Names of the true flags, in class order (no shuffle, no unpivot)."""
     return F.array_compact(F.array(*[F.when(F.col(c), F.lit(n))

@@ -104,6 +104,29 @@ def section_gauges(located: DataFrame) -> DataFrame:
                           F.explode("gauges").alias("gauge"))
 
 
+def gauge_dictionary(sections: DataFrame, codes: DataFrame, graph_labels: DataFrame) -> DataFrame:
+    """A name for every gauge code that the register, the code table or the graph knows.
+
+    The code table's name comes first, then the graph's, then the one that sections
+    use most. ``uses`` counts the sections' entries with the code, and ``agree`` is
+    false where the sources name it differently.
+    """
+    used = (sections.select(F.inline(F.arrays_zip("gauges", "gauge_names"))).filter(F.col("gauges").isNotNull())
+            .groupBy(F.col("gauges").alias("gauge_number"), "gauge_names").agg(F.count("*").alias("n")))
+    named = F.col("gauge_names") != ""
+    register = used.groupBy("gauge_number").agg(
+        F.sum("n").alias("uses"),
+        F.min(F.when(named, F.struct(-F.col("n"), F.col("gauge_names"))))["gauge_names"].alias("register_label"))
+    smallest = lambda labels, name: (labels.groupBy(F.col("gauge_number").cast("int").alias("gauge_number"))
+                                     .agg(F.min("gauge_label").alias(name)))
+    found = (register.join(smallest(codes, "listed_label"), "gauge_number", "full")
+             .join(smallest(graph_labels, "graph_label"), "gauge_number", "full"))
+    labels = ["listed_label", "graph_label", "register_label"]
+    return found.filter(F.col("gauge_number").isNotNull()).select(
+        "gauge_number", F.coalesce(*labels).alias("gauge_label"), *labels, F.coalesce("uses", F.lit(0)).alias("uses"),
+        (F.size(F.array_distinct(F.array_compact(F.array(*labels)))) <= 1).alias("agree"))
+
+
 def label_segments(gauges: DataFrame, codes: DataFrame, areas: DataFrame) -> DataFrame:
     """Label located gauge rows and add the label's profile area.
 

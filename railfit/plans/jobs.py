@@ -344,6 +344,31 @@ def train_reach_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
                            f"{_folder(spark, 'train_reach', out_dir)}/areas")
 
 
+def network_gaps_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                     max_gap: float = 500.0) -> DataFrame:
+    """Where the map breaks off although an unconnected part lies within ``max_gap`` metres, written as a table."""
+    return out.materialize(net.network_gaps(q.union_networks(spark, tables_dir), max_gap),
+                           f"{_folder(spark, 'network_gaps', out_dir)}/gaps")
+
+
+def clearance_doubt_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                        accept: Iterable[str] = ("Y",)) -> DataFrame:
+    """Lines that the map shows as cleared although table rows refuse them, with the pages to check."""
+    doubts = clr.clearance_doubts(q.clearance_table(spark, tables_dir), q.build_crosswalk(spark, tables_dir),
+                                  read_table(spark, tables_dir, "track_links"), tuple(accept))
+    return out.materialize(doubts, f"{_folder(spark, 'clearance_doubts', out_dir)}/doubts")
+
+
+def gauge_dictionary_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """A name for every gauge code from all sources; codes and names also go to ``gauge_codes`` as CSV."""
+    folder = _folder(spark, "gauge_dictionary", out_dir)
+    found = out.materialize(reg.gauge_dictionary(
+        q.parse_line_sections(spark, tables_dir), read_table(spark, tables_dir, "gauge_codes"),
+        q.label_dictionary(spark, tables_dir)), f"{folder}/dictionary")
+    out.write_csv(found.select("gauge_number", "gauge_label"), f"{folder}/gauge_codes")
+    return found
+
+
 def _trail_features(simplified: DataFrame) -> DataFrame:
     coords = F.transform("line", lambda p: F.array(p["x"], p["y"]))
     return simplified.select(out.feature_json(

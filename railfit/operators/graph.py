@@ -418,10 +418,14 @@ def graph_lowest_code_by_latitude(triples: DataFrame, v: Vocabulary = VOCAB) ->
 def graph_label_dictionary(triples: DataFrame, v: Vocabulary = VOCAB) -> DataFrame:
     """Distinct code and English label pairs of sections with decodable endpoints.
 
-    Equals ``label_dictionary(decode_segments(extract_gauges(triples)))``.
+    Equals ``label_dictionary(decode_segments(extract_gauges(triples)))``. It only
+    matters whether an end has a point, so points are never crossed.
     """
-    located = section_endpoints(triples, v).select("sol")
-    codes = section_codes(triples, v=v).join(located, "sol", "left_semi")
+    located = station_points(triples, v).select("_canon").distinct()
+    codes = section_codes(triples, v=v)
+    for end in (v.op_start, v.op_end):
+        found = _slice(triples, end, "sol", "_canon").join(located, "_canon", "left_semi")
+        codes = codes.join(found, "sol", "left_semi")
     return label_dictionary(codes)
 
 

@@ -22,3 +22,14 @@ def _busy_graph(spark, points: int, sections: int):
 def test_a_dictionary_needs_no_pairs_of_points(spark):
     triples = _busy_graph(spark, 3000, 3000)  # 27 thousand million pairs
     assert [tuple(r) for r in gr.graph_label_dictionary(triples).collect()] == [(10, "GA"), (11, "GB")]
+
+
+def test_no_join_reads_the_finished_product(spark):
+    found = gr.segment_lowest_code(_busy_graph(spark, 5, 2))
+    assert found.count() == 2 * 25 + 5
+    node = found._jdf.queryExecution().optimizedPlan()
+    while node.nodeName() != "Join":
+        node = node.children().apply(0)
+    for side in (node.left(), node.right()):
+        held = side.output().mkString(" ")
+        assert not ("latitude_start" in held and "latitude_end" in held)

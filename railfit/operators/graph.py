@@ -24,6 +24,8 @@ from railfit.functions.numbers import parse_int, parse_u16
 from railfit.operators.profiles import INTERNATIONAL_GAUGES
 
 COORDS = ["latitude_start", "longitude_start", "latitude_end", "longitude_end"]
+PLACES = ["_ps", "_pe"]
+POINT_BLOCK = 1024  # points that are crossed with as many others at once
 
 
 @dataclass(frozen=True)
@@ -290,11 +292,12 @@ def speed_rejects(speeds: DataFrame) -> DataFrame:
     return speeds.filter(bad).withColumn("reason", F.lit("undecodable"))
 
 
-def speed_and_class(speeds: DataFrame, classes: DataFrame) -> DataFrame:
-    """Full outer join of max speed and best class on the coordinate quadruple."""
-    return (speeds.select(*COORDS, "speed")
-            .join(classes.select(*COORDS, "gpLabel"), COORDS, "full")
-            .select(*COORDS, "speed", "gpLabel"))
+def speed_and_class(speeds: DataFrame, classes: DataFrame, keys: Sequence[str] = tuple(COORDS)) -> DataFrame:
+    """Full outer join of max speed and best class on ``keys``, by default the coordinate quadruple."""
+    keys = list(keys)
+    return (speeds.select(*keys, "speed")
+            .join(classes.select(*keys, "gpLabel"), keys, "full")
+            .select(*keys, "speed", "gpLabel"))
 
 
 def _height_tokens():
@@ -442,7 +445,8 @@ def graph_label_dictionary(triples: DataFrame, v: Vocabulary = VOCAB) -> DataFra
 # has hundreds of located points, so crossing each section with its endpoint
 # points repeats the same (points x points) block once per section. Merging
 # sections per (start station, end station) first crosses each block once:
-# at the test scale 0.1 that is 190 thousand rows instead of 98 million.
+# at the test scale 0.1 that is 190 thousand rows instead of 98 million. Points of
+# the same stations then form one place, and only places are merged and joined.
 
 def section_station_pairs(triples: DataFrame, v: Vocabulary = VOCAB) -> DataFrame:
     """sol, _cs, _ce: every (start, end) canonical IRI pair of a section."""
@@ -461,24 +465,66 @@ def station_points(triples: DataFrame, v: Vocabulary = VOCAB) -> DataFrame:
             .distinct())
 
 
-def spread_max(per_section: DataFrame, value: str, triples: DataFrame,
-               v: Vocabulary = VOCAB) -> DataFrame:
-    """Greatest per-section ``value`` on every coordinate quadruple.
+def station_places(triples: DataFrame, v: Vocabulary = VOCAB) -> tuple[DataFrame, DataFrame]:
+    """(_canon, _place) and (_place, latitude, longitude): points by the stations that hold them.
+
+    A place is a largest set of points that belong to the same stations. Each
+    point is in one place, so what holds for a pair of places holds for each pair
+    of their points, and no pair of points comes from two pairs of places. A place
+    is known by two 64-bit hashes of its set of stations.
+    """
+    points = station_points(triples, v)
+    place = F.struct(F.bit_xor(F.xxhash64("_canon")).alias("a"), F.bit_xor(F.xxhash64(F.lit(1), "_canon")).alias("b"))
+    placed = points.groupBy("latitude", "longitude").agg(place.alias("_place"))
+    stations = points.join(placed, ["latitude", "longitude"]).select("_canon", "_place").distinct()
+    return stations, placed
+
+
+def place_max(per_section: DataFrame, value: str, stations: DataFrame, triples: DataFrame,
+              v: Vocabulary = VOCAB) -> DataFrame:
+    """_ps, _pe, ``value``: greatest per-section ``value`` between two places.
 
-    ``per_section`` holds one ``value`` per ``sol``; a section spans every
-    (start point, end point) pair of its stations. Sections are merged per
-    station pair (a partial aggregation, so a busy pair is not one task's
-    work), then each pair is crossed with its stations' points once.
+    ``per_section`` holds one ``value`` per ``sol``. Sections are merged per
+    station pair (a partial aggregation, so a busy pair is not one task's work).
     """
     pairs = (per_section.join(section_station_pairs(triples, v), "sol")
              .groupBy("_cs", "_ce").agg(F.max(value).alias(value)))
-    pts = station_points(triples, v)
-    start = pts.select(F.col("_canon").alias("_cs"), F.col("latitude").alias("latitude_start"),
-                       F.col("longitude").alias("longitude_start"))
-    end = pts.select(F.col("_canon").alias("_ce"), F.col("latitude").alias("latitude_end"),
-                     F.col("longitude").alias("longitude_end"))
-    return (pairs.join(start, "_cs").join(end, "_ce")
-            .groupBy(*COORDS).agg(F.max(value).alias(value)))
+    start = stations.select(F.col("_canon").alias("_cs"), F.col("_place").alias("_ps"))
+    end = stations.select(F.col("_canon").alias("_ce"), F.col("_place").alias("_pe"))
+    return pairs.join(start, "_cs").join(end, "_ce").groupBy(*PLACES).agg(F.max(value).alias(value))
+
+
+def spread_over_points(per_pair: DataFrame, points: DataFrame) -> DataFrame:
+    """Rows of place pairs on every coordinate quadruple from one place to the other.
+
+    Points travel in blocks and are crossed after the last shuffle, block by block:
+    the product itself is never shuffled, and a busy pair of places spreads over all tasks.
+    """
+    parts = points.groupBy("_place").agg(F.ceil(F.count("*") / POINT_BLOCK).alias("_parts"))
+    blocks = (points.join(parts, "_place")
+              .groupBy("_place", F.pmod(F.xxhash64("latitude", "longitude"), F.col("_parts")).alias("_part"))
+              .agg(F.collect_list(F.struct("latitude", "longitude")).alias("_points")))
+    start = blocks.select(F.col("_place").alias("_ps"), F.col("_points").alias("_starts"))
+    end = blocks.select(F.col("_place").alias("_pe"), F.col("_points").alias("_ends"))
+    values = [c for c in per_pair.columns if c not in PLACES]
+    tasks = int(per_pair.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (per_pair.join(start, "_ps").join(end, "_pe").select(*values, "_starts", "_ends").repartition(tasks)
+            .select(*values, "_ends", F.explode("_starts").alias("_s"))
+            .select(*values, "_s", F.explode("_ends").alias("_e"))
+            .select(F.col("_s.latitude").alias("latitude_start"), F.col("_s.longitude").alias("longitude_start"),
+                    F.col("_e.latitude").alias("latitude_end"), F.col("_e.longitude").alias("longitude_end"), *values))
+
+
+def _section_speeds(triples: DataFrame, v: Vocabulary) -> DataFrame:
+    """sol, speed: the greatest permitted speed of each section's tracks."""
+    return (_section_tracks(triples, v).join(_slice(triples, v.speed, "track", "_speed"), "track")
+            .groupBy("sol").agg(F.max(parse_int(F.col("_speed"))).alias("speed")))
+
+
+def _section_classes(triples: DataFrame, classes: DataFrame, v: Vocabulary) -> DataFrame:
+    """sol, b: rank and class of each section's lowest label."""
+    return (_section_lowest(triples, v).select("sol", F.col("m.gpLabel").alias("gpLabel"))
+            .join(classes, "gpLabel").select("sol", F.struct("_rank", "_class").alias("b")))
 
 
 def graph_max_speed(triples: DataFrame, v: Vocabulary = VOCAB) -> DataFrame:
@@ -487,11 +533,8 @@ def graph_max_speed(triples: DataFrame, v: Vocabulary = VOCAB) -> DataFrame:
     Equals ``max_speed(extract_speeds(triples))``: each section's tracks are
     reduced to one maximum, then spread over its endpoint pairs.
     """
-    sols = _instances(triples, v.section_class, "sol", v)
-    speeds = (sols.join(_slice(triples, v.track, "sol", "track"), "sol")
-              .join(_slice(triples, v.speed, "track", "_speed"), "track")
-              .groupBy("sol").agg(F.max(parse_int(F.col("_speed"))).alias("speed")))
-    return spread_max(speeds, "speed", triples, v)
+    stations, points = station_places(triples, v)
+    return spread_over_points(place_max(_section_speeds(triples, v), "speed", stations, triples, v), points)
 
 
 def _section_lowest(triples: DataFrame, v: Vocabulary) -> DataFrame:
@@ -507,10 +550,33 @@ def graph_best_class(triples: DataFrame, classes: DataFrame,
     class is fixed by its lowest label, so it is looked up once per section
     and then spread over the section's endpoint pairs.
     """
-    per_section = (_section_lowest(triples, v).select("sol", F.col("m.gpLabel").alias("gpLabel"))
-                   .join(classes, "gpLabel").select("sol", F.struct("_rank", "_class").alias("b")))
-    return spread_max(per_section, "b", triples, v).select(
-        *COORDS, F.col("b._rank").alias("val"), F.col("b._class").alias("gpLabel"))
+    stations, points = station_places(triples, v)
+    best = place_max(_section_classes(triples, classes, v), "b", stations, triples, v)
+    return spread_over_points(best, points).select(*COORDS, F.col("b._rank").alias("val"), F.col("b._class").alias("gpLabel"))
+
+
+def graph_speed_and_class(triples: DataFrame, classes: DataFrame, v: Vocabulary = VOCAB) -> DataFrame:
+    """Highest speed next to the highest class per coordinate quadruple.
+
+    Equals ``speed_and_class(graph_max_speed(triples), graph_best_class(triples,
+    classes))``; both are joined per pair of places, before those are spread.
+    """
+    stations, points = station_places(triples, v)
+    speeds = place_max(_section_speeds(triples, v), "speed", stations, triples, v)
+    best = place_max(_section_classes(triples, classes, v), "b", stations, triples, v)
+    both = speed_and_class(speeds, best.withColumn("gpLabel", F.col("b._class")), PLACES)
+    return spread_over_points(both, points)
+
+
+def graph_compared_classes(triples: DataFrame, given: DataFrame, computed: DataFrame,
+                           v: Vocabulary = VOCAB) -> DataFrame:
+    """given_class, computed_class: ``graph_best_class`` by two class tables, where either has a class."""
+    stations, points = station_places(triples, v)
+    given, computed = (
+        place_max(_section_classes(triples, classes, v), "b", stations, triples, v)
+        .select(*PLACES, F.col("b._class").alias(name))
+        for classes, name in ((given, "given_class"), (computed, "computed_class")))
+    return spread_over_points(given.join(computed, PLACES, "full"), points)
 
 
 def graph_class_by_latitude(triples: DataFrame, classes: DataFrame,
@@ -524,9 +590,7 @@ def graph_class_by_latitude(triples: DataFrame, classes: DataFrame,
     products of those, so their smallest (start, end) longitude pair is the
     same as over the section rows.
     """
-    per_section = (_section_lowest(triples, v).select("sol", F.col("m.gpLabel").alias("gpLabel"))
-                   .join(classes, "gpLabel").select("sol", F.struct("_rank", "_class").alias("b")))
-    pairs = (per_section.join(section_station_pairs(triples, v), "sol")
+    pairs = (_section_classes(triples, classes, v).join(section_station_pairs(triples, v), "sol")
              .groupBy("_cs", "_ce").agg(F.max("b").alias("b")))
     by_lat = (station_points(triples, v).groupBy("_canon", "latitude")
               .agg(F.min("longitude").alias("longitude")))

@@ -33,3 +33,19 @@ def test_no_join_reads_the_finished_product(spark):
     for side in (node.left(), node.right()):
         held = side.output().mkString(" ")
         assert not ("latitude_start" in held and "latitude_end" in held)
+
+
+def test_pairs_of_points_are_crossed_after_the_last_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(gr, "POINT_BLOCK", 16)
+    triples = _busy_graph(spark, 60, 4).cache()
+    classes = gr.given_classes(spark, [("GA", "GA"), ("GB", "GB")])
+    speeds, best = gr.graph_max_speed(triples), gr.graph_best_class(triples, classes)
+    assert sorted(map(tuple, speeds.collect())) == sorted(map(tuple, gr.max_speed(gr.extract_speeds(triples)).collect()))
+    assert best.count() == 3600 and {r.gpLabel for r in best.collect()} == {"GB"}
+    both = gr.graph_speed_and_class(triples, classes)
+    assert sorted(map(tuple, both.collect())) == sorted(map(tuple, gr.speed_and_class(speeds, best).collect()))
+    compared = gr.graph_compared_classes(triples, gr.given_classes(spark, [("GA", "GC")]), classes)
+    assert compared.groupBy("given_class", "computed_class").count().collect() == [("GC", "GB", 3600)]
+    for found in (speeds, best, both, compared):
+        plan = found._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.index("Generate explode") < plan.index("Repartition")

@@ -611,13 +611,18 @@ def _segments_per_section(triples: DataFrame, v: Vocabulary) -> DataFrame:
     """gp, gpLabel, n: how many ``segment_lowest_code`` rows each section gives.
 
     A section gives one row per (distinct start point, distinct end point) pair.
+    Points are counted once per place, not for each section that reaches them.
     """
-    pts = (_section_points(triples, v).groupBy("sol").agg(
-        F.count_if(F.col("role") == "start").alias("_ns"), F.count_if(F.col("role") == "end").alias("_ne")))
-    return (_section_lowest(triples, v).join(pts, "sol")
+    stations, points = station_places(triples, v)
+    sizes = points.groupBy("_place").agg(F.count("*").alias("_n"))
+
+    def reached(predicate: str, name: str) -> DataFrame:
+        return (_slice(triples, predicate, "sol", "_canon").join(stations, "_canon").select("sol", "_place").distinct()
+                .join(sizes, "_place").groupBy("sol").agg(F.sum("_n").alias(name)))
+
+    return (_section_lowest(triples, v).join(reached(v.op_start, "_ns"), "sol").join(reached(v.op_end, "_ne"), "sol")
             .select(F.col("m.gp_code").alias("gp"), F.col("m.gpLabel").alias("gpLabel"),
-                    (F.col("_ns") * F.col("_ne")).alias("n"))
-            .filter("n > 0"))
+                    (F.col("_ns") * F.col("_ne")).alias("n")))
 
 
 def graph_gauge_frequency(triples: DataFrame, v: Vocabulary = VOCAB) -> DataFrame:

@@ -35,6 +35,12 @@ def test_no_join_reads_the_finished_product(spark):
         assert not ("latitude_start" in held and "latitude_end" in held)
 
 
+def test_segments_are_counted_without_pairs_of_points(spark):
+    triples = _busy_graph(spark, 3000, 3000)
+    assert [tuple(r) for r in gr.graph_gauge_frequency(triples).collect()] == [
+        (10, "GA", 1500 * 3000**2 + 3000), (11, "GB", 1500 * 3000**2)]
+
+
 def test_pairs_of_points_are_crossed_after_the_last_shuffle(spark, monkeypatch):
     monkeypatch.setattr(gr, "POINT_BLOCK", 16)
     triples = _busy_graph(spark, 60, 4).cache()

@@ -213,7 +213,7 @@ def class_by_latitude(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def segment_speed_and_class(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Highest speed next to the highest international class per quadruple."""
-    return gr.speed_and_class(max_speed(spark, tables_dir), best_class(spark, tables_dir))
+    return gr.graph_speed_and_class(_triples(spark, tables_dir), _classes(spark, tables_dir))
 
 
 def platform_heights(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,9 +4,12 @@ import math
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 
+from railfit.llm import lexical_search
 from railfit.llm.impact_grid import Grid, pack_grid
 from railfit.llm.lexical_search import search_index, write_index
 from railfit.session import run_folder
@@ -58,6 +61,15 @@ def test_empty_tables(spark):
     assert [r.doc_id for r in search_index(spark, path, spark.createDataFrame([(1, "b")], items.schema)).collect()] == [None]
 
 
+def test_blocks_of_an_index_are_read_one_by_one(spark, monkeypatch):
+    monkeypatch.setattr(lexical_search, "ROW_GROUP_BYTES", 1 << 18)
+    texts = [(i, " ".join(f"{i}x{j}" for j in range(80_000))) for i in range(4)]
+    path = write_index(spark.createDataFrame(texts, "doc_id long, text string").coalesce(1), run_folder(spark, "index"))
+    [file] = Path(path.removeprefix("file:")).glob("*.parquet")
+    held = pq.ParquetFile(file).metadata
+    assert (held.num_rows, held.num_row_groups) == (4, 4)
+
+
 def test_grid_finds_the_highest_columns():
     random_ = np.random.default_rng(4)
     table = random_.integers(1, 1_000_000, (37, 900)) * (random_.random((37, 900)) < 0.1)

@@ -246,9 +246,8 @@ def class_table_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
         classes = [(label, name) for name, labels in gr.LABEL_CLASSES.items() for label in labels]
     given = gr.given_classes(spark, classes)
     out.write_csv(gr.labels_without_class(triples, given), f"{folder}/labels_without_class")
-    computed = q.best_class(spark, tables_dir).select(*gr.COORDS, F.col("gpLabel").alias("computed_class"))
-    both = (gr.graph_best_class(triples, given).select(*gr.COORDS, F.col("gpLabel").alias("given_class"))
-            .join(computed, gr.COORDS, "full"))
+    cat = prof.build_catalogue(read_table(spark, tables_dir, "gauge_shapes"))
+    both = gr.graph_compared_classes(triples, given, gr.class_table(cat.best_per_track))
     return out.materialize(both.select(*gr.COORDS, "given_class", "computed_class"), f"{folder}/classes")
 
 

@@ -23,5 +23,18 @@ def test_components(spark, monkeypatch, busy):
     assert {r.node: r.component for r in connected_components(df).collect()} == label
 
 
+@pytest.mark.parametrize("busy", [1000, 5])
+def test_large_graphs_shrink_until_one_task_can_finish(spark, monkeypatch, busy):
+    monkeypatch.setattr(components, "BUSY_EDGES", busy)
+    written = []
+    store = components.store_stage
+    monkeypatch.setattr(components, "store_stage", lambda df, name: written.append(store(df, name)) or written[-1])
+    lines = [(i, i + 1) for i in range(400) if i % 100 != 99] + [(1000, i) for i in range(1001, 1040)] + [(1039, 399)]
+    found = {r.node: r.component for r in connected_components(spark.createDataFrame(lines, "a long, b long"), at_once=20).collect()}
+    assert found == {n: min(n // 100 * 100, 300) for line in lines for n in line}
+    left = [df.count() for df in written if sorted(df.columns) == ["u", "v"]]
+    assert left == sorted(left, reverse=True) and left[0] == len(lines) and left[-1] <= 20
+
+
 def test_no_edges(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0

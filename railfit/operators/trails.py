@@ -38,29 +38,21 @@ COORDS = ["latitude_start", "longitude_start", "latitude_end", "longitude_end"]
 
 
 def _directed_elements(edges: DataFrame) -> DataFrame:
-    """code = 2*eid + dir (dir 0: a->b), with the code of its successor."""
-    ends = (edges.select("gauge_label", F.col("a").alias("node"), "eid", F.lit(0).alias("side"))
-            .unionByName(edges.select("gauge_label", F.col("b").alias("node"), "eid",
-                                      F.lit(1).alias("side"))))
-    ranked = number_within_groups(ends, ["gauge_label", "node"], ["eid", "side"], "_k") \
-        .withColumn("_pair", ((F.col("_k") + 1) / 2).cast("long"))
-    first = ranked.filter(F.col("_k") % 2 == 1).select(
-        "gauge_label", "node", "_pair", F.col("eid").alias("e1"), F.col("side").alias("s1"))
-    second = ranked.filter(F.col("_k") % 2 == 0).select(
-        "gauge_label", "node", "_pair", F.col("eid").alias("e2"), F.col("side").alias("s2"))
-    pairs = first.join(second, ["gauge_label", "node", "_pair"])
-    # partner of end (eid, side) -> (peid, pside), both ways
-    partner = (pairs.select(F.col("e1").alias("eid"), F.col("s1").alias("side"),
-                            F.col("e2").alias("peid"), F.col("s2").alias("pside"))
-               .unionByName(pairs.select(F.col("e2").alias("eid"), F.col("s2").alias("side"),
-                                         F.col("e1").alias("peid"), F.col("s1").alias("pside"))))
-    directed = edges.select("gauge_label", "eid", F.explode(F.array(F.lit(0), F.lit(1))).alias("dir"))
-    # Travelling forward arrives through end 1, backward through end 0.
-    directed = directed.withColumn("side", 1 - F.col("dir"))
-    joined = directed.join(partner, ["eid", "side"], "left")
-    return joined.select(
-        "gauge_label", (F.col("eid") * 2 + F.col("dir")).alias("code"),
-        F.when(F.col("peid").isNotNull(), F.col("peid") * 2 + F.col("pside")).alias("succ"))
+    """code = 2*eid + dir (dir 0: a->b), with the code of its successor.
+
+    An end is 2*eid + side (side 0: a). Travelling forward arrives through side 1 and
+    leaves through side 0, so an edge that arrives through an end has the code of its
+    edge's other end, and one that leaves through an end has that end's own.
+    """
+    ends = (edges.select("gauge_label", F.col("a").alias("node"), (F.col("eid") * 2).alias("end"))
+            .unionByName(edges.select("gauge_label", F.col("b").alias("node"), (F.col("eid") * 2 + 1).alias("end"))))
+    pair = F.floor((F.col("_k") + 1) / 2).alias("_pair")
+    pairs = (number_within_groups(ends, ["gauge_label", "node"], ["end"], "_k")
+             .groupBy("gauge_label", "node", pair).agg(F.min("end").alias("e1"), F.max("end").alias("e2")))
+    element = lambda arrives, leaves: F.struct(F.col(arrives).bitwiseXOR(1).alias("code"), leaves.alias("succ"))
+    both = F.array(element("e1", F.col("e2")), element("e2", F.col("e1")))
+    alone = F.array(element("e1", F.lit(None).cast("long")))
+    return pairs.select(F.inline(F.when(F.col("e1") < F.col("e2"), both).otherwise(alone)))
 
 
 def stitch_trails(segments: DataFrame, max_edges: int | None = None) -> DataFrame:

@@ -48,6 +48,14 @@ def test_junction_triangle_and_reverse_pair(spark):
     assert len(_check(spark, loop)) == 1
 
 
+def test_ends_are_paired_without_joining_edges(spark):
+    # Three edges meet at node 1: the first two continue into each other.
+    edges = spark.createDataFrame([("A", 0, 1, 0), ("A", 1, 2, 1), ("A", 3, 1, 2)], "gauge_label string, a int, b int, eid long")
+    elements = trl._directed_elements(edges)
+    assert {r.code: r.succ for r in elements.collect()} == {0: 2, 1: None, 2: None, 3: 1, 4: None, 5: None}
+    assert elements._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1  # the numbering's own
+
+
 def test_long_chain_and_pieces(spark):
     chain = [(0.0, float(i), 0.0, float(i + 1), "E", 1.0) for i in range(300)]
     trails = _check(spark, chain)

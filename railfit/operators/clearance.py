@@ -162,6 +162,17 @@ def flags_to_labels(rollup: DataFrame) -> DataFrame:
     return rollup.select("elr", flag_labels().alias("labels"))
 
 
+def largest_class(rollup: DataFrame, areas: DataFrame) -> DataFrame:
+    """The rollup with only the cleared class of the greatest profile area per ELR (ties: smaller label).
+
+    ELRs that clear no class with an area drop.
+    """
+    area = areas.filter(F.col("area").isNotNull()).select(F.col("gauge_name").alias("gauge_label"), "area")
+    best = (rollup.select("elr", F.explode(flag_labels()).alias("gauge_label")).join(area, "gauge_label")
+            .groupBy("elr").agg(F.min(F.struct(-F.col("area"), F.col("gauge_label")))["gauge_label"].alias("best")))
+    return best.select("elr", *[(F.col("best") == n).alias(c) for c, n in zip(FLAG_COLUMNS, FLAG_LABELS)])
+
+
 def identify_links(links: DataFrame) -> DataFrame:
     """Number the centre lines with geometry within each ELR, by WKT text."""
     present = links.filter(F.col("link_wkt").isNotNull()).select("elr", "link_wkt")

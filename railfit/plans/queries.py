@@ -288,16 +288,20 @@ def train_reach(spark: SparkSession, tables_dir: str, trains=prof.INTERNATIONAL_
     return net.train_reach(_union(spark, tables_dir, cat), cat.fits, trains)
 
 
-def _union(spark: SparkSession, tables_dir: str, cat: prof.Catalogue) -> DataFrame:
+def _union(spark: SparkSession, tables_dir: str, cat: prof.Catalogue, largest: bool = False) -> DataFrame:
+    """The whole network; with ``largest``, lines only have the largest class that they clear."""
     links = read_table(spark, tables_dir, "track_links").filter("link_wkt is not null")
-    flagged = clr.reproject_links(clr.attach_links(links, clearance_rollup(spark, tables_dir)))
+    rollup = clearance_rollup(spark, tables_dir)
+    if largest:
+        rollup = clr.largest_class(rollup, cat.areas)
+    flagged = clr.reproject_links(clr.attach_links(links, rollup))
     return net.union_networks(_label_segments(spark, tables_dir, cat),
                               clr.links_to_segments(flagged, keys=["elr"]), cat.areas)
 
 
 def largest_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Largest allowed profile per segment of the whole network."""
-    return net.largest_profile(union_networks(spark, tables_dir))
+    return net.largest_profile(_union(spark, tables_dir, _catalogue(spark, tables_dir), largest=True))
 
 
 def passable_map(spark: SparkSession, tables_dir: str, train: str = DEFAULT_TRAIN) -> DataFrame:

@@ -57,3 +57,11 @@ def test_rows_are_as_wide_as_a_wide_header(spark):
     rows = [("nesa_ocr/R2/tsv/page_1.tsv", "Route\tW7\tW8\tNotes\nR2\tY\n")]
     line = clr.page_lines(_pages(spark, rows)).first()
     assert line.fields == ["R2", "Y", None, None] and len(line.header) == 4
+
+
+def test_only_the_largest_cleared_class_is_kept(spark):
+    flags = {"AAA": {"W6A", "W7", "W8"}, "BBB": {"W9"}, "CCC": set()}
+    rollup = spark.createDataFrame([(elr, *[n in has for n in clr.FLAG_LABELS]) for elr, has in flags.items()],
+                                   "elr string, " + ", ".join(f"{c} boolean" for c in clr.FLAG_COLUMNS))
+    areas = spark.createDataFrame([("W6A", 1.0), ("W8", 2.0), ("W7", 2.0), ("W9", None)], "gauge_name string, area double")
+    assert [tuple(r) for r in clr.flags_to_labels(clr.largest_class(rollup, areas)).collect()] == [("AAA", ["W7"])]

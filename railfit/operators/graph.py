@@ -26,6 +26,7 @@ from railfit.operators.profiles import INTERNATIONAL_GAUGES
 COORDS = ["latitude_start", "longitude_start", "latitude_end", "longitude_end"]
 PLACES = ["_ps", "_pe"]
 POINT_BLOCK = 1024  # points that are crossed with as many others at once
+END_RUN = 256  # end points that each start point of a block is crossed with in turn
 
 
 @dataclass(frozen=True)
@@ -499,6 +500,8 @@ def spread_over_points(per_pair: DataFrame, points: DataFrame) -> DataFrame:
 
     Points travel in blocks and are crossed after the last shuffle, block by block:
     the product itself is never shuffled, and a busy pair of places spreads over all tasks.
+    Within a block the same few end points follow each start point, so that a written
+    product repeats itself at short distance and compresses to a fraction of a byte per row.
     """
     parts = points.groupBy("_place").agg(F.ceil(F.count("*") / POINT_BLOCK).alias("_parts"))
     blocks = (points.join(parts, "_place")
@@ -508,9 +511,11 @@ def spread_over_points(per_pair: DataFrame, points: DataFrame) -> DataFrame:
     end = blocks.select(F.col("_place").alias("_pe"), F.col("_points").alias("_ends"))
     values = [c for c in per_pair.columns if c not in PLACES]
     tasks = int(per_pair.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    runs = F.transform(F.sequence(F.lit(1), F.size("_ends"), F.lit(END_RUN)), lambda i: F.slice("_ends", i, END_RUN))
     return (per_pair.join(start, "_ps").join(end, "_pe").select(*values, "_starts", "_ends").repartition(tasks)
-            .select(*values, "_ends", F.explode("_starts").alias("_s"))
-            .select(*values, "_s", F.explode("_ends").alias("_e"))
+            .select(*values, "_starts", F.explode(runs).alias("_run"))
+            .select(*values, "_run", F.explode("_starts").alias("_s"))
+            .select(*values, "_s", F.explode("_run").alias("_e"))
             .select(F.col("_s.latitude").alias("latitude_start"), F.col("_s.longitude").alias("longitude_start"),
                     F.col("_e.latitude").alias("latitude_end"), F.col("_e.longitude").alias("longitude_end"), *values))
 

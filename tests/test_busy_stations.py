@@ -55,3 +55,11 @@ def test_pairs_of_points_are_crossed_after_the_last_shuffle(spark, monkeypatch):
     for found in (speeds, best, both, compared):
         plan = found._jdf.queryExecution().optimizedPlan().toString()
         assert plan.index("Generate explode") < plan.index("Repartition")
+
+
+def test_a_written_product_takes_little_room(spark, tmp_path):
+    speeds = gr.graph_max_speed(_busy_graph(spark, 1500, 1))
+    speeds.write.parquet(str(tmp_path / "speeds"))
+    assert spark.read.parquet(str(tmp_path / "speeds")).count() == 1500**2
+    size = sum(part.stat().st_size for part in (tmp_path / "speeds").glob("*.parquet"))
+    assert size < 0.25 * 1500**2, size / 1500**2

@@ -542,6 +542,18 @@ def graph_max_speed(triples: DataFrame, v: Vocabulary = VOCAB) -> DataFrame:
     return spread_over_points(place_max(_section_speeds(triples, v), "speed", stations, triples, v), points)
 
 
+def graph_start_speeds(triples: DataFrame, v: Vocabulary = VOCAB) -> DataFrame:
+    """latitude_start, longitude_start, speed: greatest permitted speed of the segments that start at a point.
+
+    Equals the maximum of ``graph_max_speed`` per start point. The ends of a place's
+    segments are merged first, so points are never crossed.
+    """
+    stations, points = station_places(triples, v)
+    speeds = place_max(_section_speeds(triples, v), "speed", stations, triples, v)
+    return (speeds.groupBy(F.col("_ps").alias("_place")).agg(F.max("speed").alias("speed")).join(points, "_place")
+            .select(F.col("latitude").alias("latitude_start"), F.col("longitude").alias("longitude_start"), "speed"))
+
+
 def _section_lowest(triples: DataFrame, v: Vocabulary) -> DataFrame:
     """sol, m: the lowest code of each section's tracks and that code's label."""
     return section_codes(triples, v=v).groupBy("sol").agg(_lowest_code().alias("m"))

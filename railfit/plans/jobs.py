@@ -331,7 +331,7 @@ def hex_speed_layer(spark: SparkSession, tables_dir: str, out_dir: str | None =
                     topic: str = "speeds", run_date: str | None = None, resolution: int = 5) -> DataFrame:
     """The highest permitted speed per hex cell, written as a dated map layer."""
     folder = _folder(spark, "hex_speed", out_dir)
-    speeds = net.hex_speeds(q.max_speed(spark, tables_dir), resolution)
+    speeds = net.hex_speeds(gr.graph_start_speeds(read_table(spark, tables_dir, "kg_triples")), resolution)
     path = out.write_hex_layer(speeds, folder, topic, run_date or _date.today().isoformat())
     return out.read_csv(spark, path, "index string, value double").withColumnRenamed("index", "cell")
 

@@ -1,6 +1,10 @@
 """Stations with many points: reductions stay small where their results are small."""
 
+from pyspark.sql import functions as F
+
 from railfit.operators import graph as gr
+from railfit.operators import network as net
+from railfit.plans import jobs
 
 
 def _busy_graph(spark, points: int, sections: int):
@@ -57,6 +61,18 @@ def test_pairs_of_points_are_crossed_after_the_last_shuffle(spark, monkeypatch):
         assert plan.index("Generate explode") < plan.index("Repartition")
 
 
+def test_a_speed_layer_needs_no_pairs_of_points(spark, tmp_path):
+    few = _busy_graph(spark, 40, 3)
+    by_start = gr.graph_max_speed(few).groupBy("latitude_start", "longitude_start").agg(F.max("speed"))
+    assert sorted(map(tuple, gr.graph_start_speeds(few).collect())) == sorted(map(tuple, by_start.collect()))
+    _busy_graph(spark, 40, 3).write.parquet(str(tmp_path / "kg_triples.parquet"))
+    with_pairs = net.hex_speeds(gr.graph_max_speed(few))
+    layer = jobs.hex_speed_layer(spark, str(tmp_path), str(tmp_path / "out"))
+    assert sorted(map(tuple, layer.collect())) == sorted(map(tuple, with_pairs.collect()))
+    # 400 million pairs
+    assert gr.graph_start_speeds(_busy_graph(spark, 20_000, 1)).count() == 20_000
+
+
 def test_a_written_product_takes_little_room(spark, tmp_path):
     speeds = gr.graph_max_speed(_busy_graph(spark, 1500, 1))
     speeds.write.parquet(str(tmp_path / "speeds"))

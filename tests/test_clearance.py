@@ -65,3 +65,18 @@ def test_only_the_largest_cleared_class_is_kept(spark):
                                    "elr string, " + ", ".join(f"{c} boolean" for c in clr.FLAG_COLUMNS))
     areas = spark.createDataFrame([("W6A", 1.0), ("W8", 2.0), ("W7", 2.0), ("W9", None)], "gauge_name string, area double")
     assert [tuple(r) for r in clr.flags_to_labels(clr.largest_class(rollup, areas)).collect()] == [("AAA", ["W7"])]
+
+
+def test_grid_lines_are_reprojected_as_columns(spark):
+    lines = [("LINESTRING (651409.903 313177.27, 530000 180000, 530010.5 180020)", True), ("LINESTRING (1 2)", True),
+             ("LINESTRING EMPTY", True), ("LINESTRING (1 2, x)", True), (None, True), ("LINESTRING (1 2, 3 4)", False)]
+    flags = ", ".join(f"{c} boolean" for c in clr.FLAG_COLUMNS)
+    links = spark.createDataFrame([("AAA", wkt, *[cleared] * len(clr.FLAG_COLUMNS)) for wkt, cleared in lines],
+                                  f"elr string, link_wkt string, {flags}")
+    found = clr.links_to_segments(links, keys=["elr"])
+    expected = clr.links_to_segments(clr.reproject_links(links), keys=["elr"])
+    assert found.count() == 2 * len(clr.FLAG_COLUMNS)
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, expected.select(found.columns).collect()))
+    # Compiled: trigonometry isn't left to functions that are interpreted per array element.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "ATAN2(" in plan and not any("transform(" in line and "ATAN2(" in line for line in plan.splitlines())
